@@ -26,6 +26,7 @@ from snapline.functions.text import (
 )
 from snapline.operators.digest import pack_lines
 from snapline.operators.ranking import SMALL_LIMIT, with_positions
+from snapline.plans.latest import SUBNET_LATEST_SQL
 
 RULES = ("flow_z", "price_drop", "dereg_risk")
 
@@ -131,3 +132,42 @@ def flags_for(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFr
             "dereg_fires"
         ),
     )
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------
+# The rules and their text written independently over the envelope tables.
+
+FLOW_Z_HITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(flow_zscore) DESC, netuid) AS INTEGER) AS position,
+  netuid, subnet_name, flow_zscore, net_flow_tao
+FROM ({SUBNET_LATEST_SQL}) WHERE abs(flow_zscore) >= 2.5"""
+
+PRICE_DROP_HITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY price_7d_pct, netuid) AS INTEGER) AS position,
+  netuid, subnet_name, price_7d_pct
+FROM ({SUBNET_LATEST_SQL}) WHERE price_7d_pct <= -0.15"""
+
+DEREG_RISK_HITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY dereg_risk_rank, netuid) AS INTEGER) AS position,
+  netuid, subnet_name, dereg_risk_rank
+FROM ({SUBNET_LATEST_SQL}) WHERE dereg_risk_rank <= 5"""
+
+_SQL_PREFIX = (
+    "'**SN' || netuid || '** (' || CASE WHEN subnet_name IS NULL OR subnet_name = '' "
+    "THEN 'unnamed' ELSE subnet_name END || '): '"
+)
+
+ALERT_MESSAGES_SQL = f"""
+SELECT 1 AS rule_order, 'flow_z' AS rule, position, netuid,
+  {_SQL_PREFIX} || 'flow z-score ' || printf('%+.1f', flow_zscore) || ' (' ||
+  CASE WHEN coalesce(net_flow_tao, 0) >= 0 THEN 'inflow' ELSE 'OUTFLOW' END || ' ' ||
+  format('{{:,.0f}}', net_flow_tao) || ' TAO)' AS message
+FROM ({FLOW_Z_HITS_SQL})
+UNION ALL
+SELECT 2, 'price_drop', position, netuid,
+  {_SQL_PREFIX} || 'alpha/TAO ' || format('{{:+.1f}}%', price_7d_pct * 100) || ' over 7d'
+FROM ({PRICE_DROP_HITS_SQL})
+UNION ALL
+SELECT 3, 'dereg_risk', position, netuid,
+  {_SQL_PREFIX} || 'dereg risk rank #' || dereg_risk_rank || ' (proxy — lowest alpha price)'
+FROM ({DEREG_RISK_HITS_SQL})"""

@@ -26,7 +26,13 @@ from snapline.operators.timeseries import (
     lag_return,
     trailing_zscore,
 )
-from snapline.plans.staging import POOL_COLUMNS, SUBNET_COLUMNS
+from snapline.plans.staging import (
+    POOL_COLUMNS,
+    STAGE_POOL_SNAPSHOTS_SQL,
+    STAGE_SUBNETS_SQL,
+    STAGE_TAO_FLOW_SQL,
+    SUBNET_COLUMNS,
+)
 
 META_COLUMNS = ("subnet_name", "owner_coldkey", "emission_share", "emission_enabled")
 POOL_VALUE_COLUMNS = (
@@ -134,3 +140,62 @@ def build_fact(
 def sorted_fact(fact: DataFrame) -> DataFrame:
     """Order the fact by date, then entity, so written files carry tight date ranges."""
     return fact.orderBy("as_of_date", "netuid")
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------
+# The fact written independently as DuckDB SQL over the envelope tables;
+# tests compare the Spark plans with it.
+
+POOL_LAST_SNAPSHOT_PER_DAY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT netuid, CAST(snapshot_at AS DATE) AS snapshot_date, snapshot_at, block_number,
+    alpha_price_tao, root_prop, fear_greed, tao_reserve, alpha_reserve, alpha_outstanding,
+    market_cap_tao, volume_tao, fetched_at,
+    row_number() OVER (PARTITION BY netuid, CAST(snapshot_at AS DATE)
+      ORDER BY snapshot_at DESC, fetched_at DESC, block_number DESC NULLS LAST,
+        alpha_price_tao DESC NULLS LAST, root_prop DESC NULLS LAST, fear_greed DESC NULLS LAST,
+        tao_reserve DESC NULLS LAST, alpha_reserve DESC NULLS LAST,
+        alpha_outstanding DESC NULLS LAST, market_cap_tao DESC NULLS LAST,
+        volume_tao DESC NULLS LAST) AS rn
+  FROM ({STAGE_POOL_SNAPSHOTS_SQL})) WHERE rn = 1"""
+
+FLOW_DAILY_SUMS_SQL = f"""
+SELECT netuid, CAST(flow_at AS DATE) AS flow_date, sum(net_flow_tao) AS net_flow_tao,
+  sum(inflow_tao) AS inflow_tao, sum(outflow_tao) AS outflow_tao
+FROM ({STAGE_TAO_FLOW_SQL}) GROUP BY 1, 2"""
+
+FLOW_DAILY_DEDUP_SQL = f"""
+SELECT netuid, CAST(flow_at AS DATE) AS flow_date, sum(net_flow_tao) AS net_flow_tao,
+  sum(inflow_tao) AS inflow_tao, sum(outflow_tao) AS outflow_tao, count(*) AS n_records
+FROM (SELECT DISTINCT netuid, flow_at, net_flow_tao, inflow_tao, outflow_tao
+      FROM ({STAGE_TAO_FLOW_SQL})) GROUP BY 1, 2"""
+
+LATEST_METADATA_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY netuid ORDER BY fetched_at DESC,
+    subnet_name DESC NULLS LAST, owner_coldkey DESC NULLS LAST, registered_at DESC NULLS LAST,
+    registration_block DESC NULLS LAST, emission_share DESC NULLS LAST,
+    emission_enabled DESC NULLS LAST) AS rn
+  FROM ({STAGE_SUBNETS_SQL})) WHERE rn = 1"""
+
+SUBNET_DAILY_SQL = f"""
+WITH p AS ({POOL_LAST_SNAPSHOT_PER_DAY_SQL}),
+f AS ({FLOW_DAILY_SUMS_SQL}),
+s AS ({LATEST_METADATA_SQL}),
+j AS (
+  SELECT p.netuid, p.snapshot_date AS as_of_date, s.subnet_name, s.owner_coldkey,
+    s.emission_share, s.emission_enabled, p.alpha_price_tao, p.root_prop, p.fear_greed,
+    p.tao_reserve, p.alpha_reserve, p.market_cap_tao, p.volume_tao,
+    f.net_flow_tao, f.inflow_tao, f.outflow_tao
+  FROM p LEFT JOIN f ON f.netuid = p.netuid AND f.flow_date = p.snapshot_date
+  LEFT JOIN s ON s.netuid = p.netuid)
+SELECT *,
+  alpha_price_tao / nullif(lag(alpha_price_tao, 7) OVER w, 0) - 1 AS price_7d_pct,
+  alpha_price_tao / nullif(lag(alpha_price_tao, 30) OVER w, 0) - 1 AS price_30d_pct,
+  (net_flow_tao - avg(net_flow_tao) OVER wt) / nullif(stddev_samp(net_flow_tao) OVER wt, 0)
+    AS flow_zscore,
+  net_flow_tao / nullif(14400 * alpha_price_tao, 0) AS absorption_ratio,
+  emission_share - lag(emission_share, 7) OVER w AS emission_share_7d_delta
+FROM j
+WINDOW w AS (PARTITION BY netuid ORDER BY as_of_date),
+  wt AS (PARTITION BY netuid ORDER BY as_of_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from snapline.operators.latest import greatest_per_key
 from snapline.operators.ranking import SMALL_LIMIT, rank_ascending
-from snapline.plans.daily import FACT_COLUMNS
+from snapline.plans.daily import FACT_COLUMNS, SUBNET_DAILY_SQL
 
 LATEST_COLUMNS = (*FACT_COLUMNS, "dereg_risk_rank", "active_subnets")
 
@@ -32,3 +32,12 @@ def build_latest(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
         count_name="active_subnets",
     )
     return ranked.select(*LATEST_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the envelope tables; tests compare with it.
+SUBNET_LATEST_SQL = f"""
+SELECT * EXCLUDE (rn),
+  CAST(rank() OVER (ORDER BY alpha_price_tao ASC NULLS LAST) AS BIGINT) AS dereg_risk_rank,
+  CAST(count(*) OVER () AS BIGINT) AS active_subnets
+FROM (SELECT *, row_number() OVER (PARTITION BY netuid ORDER BY as_of_date DESC) AS rn
+      FROM ({SUBNET_DAILY_SQL})) WHERE rn = 1"""

@@ -173,3 +173,100 @@ __all__ = [
     "stage_pool_snapshots", "stage_tao_flow", "stage_subnets", "unkeyed_records",
     "keyed_records", "STAGERS", "record_struct",
 ]
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------
+# The same staging rules written independently in DuckDB SQL over the envelope
+# tables (registered as views under their table names); tests compare the
+# Spark staging with it.
+
+_SQL_NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_SQL_TIMESTAMP = (
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?"
+    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?'"
+)
+
+
+def _sql_text(path: str) -> str:
+    parts = path.split(".")
+    expr = "r"
+    for p in parts[:-1]:
+        expr += f" -> '{p}'"
+    return f"({expr} ->> '{parts[-1]}')"
+
+
+def _sql_double(path: str) -> str:
+    t = _sql_text(path)
+    return f"CASE WHEN regexp_full_match({t}, {_SQL_NUMBER}) THEN try_cast({t} AS DOUBLE) END"
+
+
+def _sql_int(path: str, kind: str = "INTEGER") -> str:
+    t = _sql_text(path)
+    return f"CASE WHEN regexp_full_match({t}, {_SQL_NUMBER}) THEN try_cast({t} AS {kind}) END"
+
+
+def _sql_ts(path: str) -> str:
+    t = _sql_text(path)
+    return f"CASE WHEN regexp_full_match({t}, {_SQL_TIMESTAMP}) THEN try_cast({t} AS TIMESTAMP) END"
+
+
+def records_sql(table: str, extra: str = "") -> str:
+    """DuckDB: exploded records of an envelope table with the record parsed as ``r``."""
+    return (
+        f"SELECT try_cast(fetched_at AS TIMESTAMP) AS fetched_at{extra}, "
+        f"CASE WHEN json_valid(rec) THEN rec::JSON END AS r "
+        f"FROM (SELECT fetched_at, run_id, dt, unnest(data) AS rec FROM {table})"
+    )
+
+
+def staged_pools_sql(extra: str = "") -> str:
+    return f"""
+SELECT * FROM (SELECT
+  {_sql_int('netuid')} AS netuid,
+  coalesce({_sql_ts('timestamp')}, fetched_at) AS snapshot_at,
+  {_sql_int('block_number', 'BIGINT')} AS block_number,
+  {_sql_double('price')} AS alpha_price_tao,
+  {_sql_double('root_prop')} AS root_prop,
+  coalesce({_sql_double('fear_and_greed_index')}, {_sql_double('fear_and_greed')}) AS fear_greed,
+  {_sql_double('tao_in')} / 1e9 AS tao_reserve,
+  {_sql_double('alpha_in')} / 1e9 AS alpha_reserve,
+  {_sql_double('alpha_out')} / 1e9 AS alpha_outstanding,
+  {_sql_double('market_cap')} / 1e9 AS market_cap_tao,
+  {_sql_double('total_volume')} / 1e9 AS volume_tao,
+  fetched_at{extra}
+FROM ({records_sql('pool_envelopes', extra)})) WHERE netuid IS NOT NULL"""
+
+
+def staged_flows_sql(extra: str = "") -> str:
+    return f"""
+SELECT * FROM (SELECT
+  {_sql_int('netuid')} AS netuid,
+  coalesce({_sql_ts('timestamp')}, {_sql_ts('date')}, fetched_at) AS flow_at,
+  coalesce({_sql_double('net_tao_flow')}, {_sql_double('tao_flow')}, {_sql_double('net_flow')}) / 1e9
+    AS net_flow_tao,
+  coalesce({_sql_double('tao_in_flow')}, {_sql_double('buy_volume')}) / 1e9 AS inflow_tao,
+  coalesce({_sql_double('tao_out_flow')}, {_sql_double('sell_volume')}) / 1e9 AS outflow_tao,
+  fetched_at{extra}
+FROM ({records_sql('flow_envelopes', extra)})) WHERE netuid IS NOT NULL"""
+
+
+def staged_subnets_sql(extra: str = "") -> str:
+    return f"""
+SELECT * FROM (SELECT
+  {_sql_int('netuid')} AS netuid,
+  coalesce({_sql_text('subnet_name')}, {_sql_text('name')}, {_sql_text('identity.subnet_name')})
+    AS subnet_name,
+  coalesce({_sql_text('owner.ss58')}, {_sql_text('owner_coldkey')}, {_sql_text('owner')})
+    AS owner_coldkey,
+  {_sql_ts('registered_at')} AS registered_at,
+  {_sql_int('registration_block', 'BIGINT')} AS registration_block,
+  coalesce({_sql_double('emission')}, {_sql_double('emission_percentage')} / 100.0) AS emission_share,
+  CASE lower({_sql_text('subnet_emission_enabled')}) WHEN 'true' THEN true WHEN 'false' THEN false END
+    AS emission_enabled,
+  fetched_at{extra}
+FROM ({records_sql('subnet_envelopes', extra)})) WHERE netuid IS NOT NULL"""
+
+
+STAGE_POOL_SNAPSHOTS_SQL = staged_pools_sql()
+STAGE_TAO_FLOW_SQL = staged_flows_sql()
+STAGE_SUBNETS_SQL = staged_subnets_sql()

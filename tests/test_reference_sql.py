@@ -1,0 +1,45 @@
+"""Spark jobs against the same queries written independently in DuckDB SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from snapline import jobs
+from snapline.plans import alerts, daily, latest, reports, staging
+from tests.compare import assert_same_rows
+
+CASES = [
+    ("stage_pool_snapshots", jobs.stage_pool_snapshots, staging.STAGE_POOL_SNAPSHOTS_SQL),
+    ("stage_tao_flow", jobs.stage_tao_flow, staging.STAGE_TAO_FLOW_SQL),
+    ("stage_subnets", jobs.stage_subnets, staging.STAGE_SUBNETS_SQL),
+    ("pool_last_snapshot_per_day", jobs.pool_last_snapshot_per_day,
+     daily.POOL_LAST_SNAPSHOT_PER_DAY_SQL),
+    ("flow_daily_sums", jobs.flow_daily_sums, daily.FLOW_DAILY_SUMS_SQL),
+    ("flow_daily_dedup", jobs.flow_daily_dedup, daily.FLOW_DAILY_DEDUP_SQL),
+    ("build_subnet_daily", jobs.build_subnet_daily, daily.SUBNET_DAILY_SQL),
+    ("build_subnet_latest", jobs.build_subnet_latest, latest.SUBNET_LATEST_SQL),
+    ("dashboard_kpis", jobs.dashboard_kpis, reports.MARKET_KPIS_SQL),
+    ("market_kpis_history", jobs.market_kpis_history, reports.MARKET_KPIS_HISTORY_SQL),
+    ("dashboard_screener", jobs.dashboard_screener, reports.SCREENER_SQL),
+    ("dashboard_flow_movers", jobs.dashboard_flow_movers, reports.FLOW_MOVERS_SQL),
+    ("dashboard_emission_trend", jobs.dashboard_emission_trend, reports.EMISSION_TREND_SQL),
+    ("subnet_page_latest", jobs.subnet_page_latest, reports.ENTITY_LATEST_SQL),
+    ("subnet_page_history", jobs.subnet_page_history, reports.ENTITY_HISTORY_SQL),
+    ("stale_entities", jobs.stale_entities, reports.STALE_ENTITIES_SQL),
+    ("alert_flow_zscore", jobs.alert_flow_zscore, alerts.FLOW_Z_HITS_SQL),
+    ("alert_price_drop", jobs.alert_price_drop, alerts.PRICE_DROP_HITS_SQL),
+    ("alert_dereg_risk", jobs.alert_dereg_risk, alerts.DEREG_RISK_HITS_SQL),
+    ("alert_messages", jobs.alert_messages, alerts.ALERT_MESSAGES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf, duck, name, job, sql):
+    df = job(spark, sf)
+    expected = duck.execute(sql).fetchall()
+    assert_same_rows(df, expected)
+
+
+def test_history_is_in_date_order(spark, sf):
+    dates = [r.as_of_date for r in jobs.subnet_page_history(spark, sf).collect()]
+    assert dates == sorted(dates) and len(dates) > 0
