@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.config import DEFAULT_ALERTS
+from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
-from snapline.plans import reports
+from snapline.plans import bronze, corrections, history, reports
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
 from snapline.plans.refresh import refresh_gold
 from snapline.plans.staging import STAGERS
 from snapline.session import new_run_dir
-from snapline.sources.envelopes import records_of
+from snapline.sources.envelopes import DATASETS, read_envelopes, records_of
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
 
 # Dashboard "today": the last day of the landed span.
@@ -192,3 +193,121 @@ def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     read_gold(spark, gold, FACT_TABLE).agg(F.count(F.lit(1))).first()
     messages = alert_plans.alert_messages(read_gold(spark, gold, LATEST_TABLE), DEFAULT_ALERTS)
     return alert_plans.alert_digest(messages, DEFAULT_ALERTS)
+
+
+# --- bronze diagnostics --------------------------------------------------
+
+def _envelopes(spark: SparkSession, root: str, datasets=DATASETS) -> dict[str, DataFrame]:
+    return {name: read_envelopes(spark, root, name) for name in datasets}
+
+
+def explode_bronze_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per raw record of every landed envelope, with its envelope's fetch facts."""
+    return bronze.exploded(_envelopes(spark, root))
+
+
+def bronze_landing_stats(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.landing_stats(_envelopes(spark, root))
+
+
+def peek_first_records(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.first_records(_envelopes(spark, root))
+
+
+def record_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.field_inventory(bronze.exploded(_envelopes(spark, root)))
+
+
+def staging_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.null_profile(bronze.exploded(_envelopes(spark, root)))
+
+
+def quarantine_unkeyed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records staging drops, written as a table beside staging and read back."""
+    target = f"{new_run_dir(spark, 'quarantine')}/unkeyed_records"
+    bronze.quarantined(bronze.exploded(_envelopes(spark, root))).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def late_record_profile(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.late_profile(bronze.exploded(_envelopes(spark, root, ("pools", "tao_flow"))))
+
+
+def repeated_record_report(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.repeated_records(bronze.exploded(_envelopes(spark, root)))
+
+
+def compact_bronze_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes rewritten as a record table partitioned by dataset and dt, read back."""
+    target = f"{new_run_dir(spark, 'compact')}/records"
+    return bronze.compact_records(_envelopes(spark, root), target)
+
+
+# --- corrections and history ----------------------------------------------
+
+def calendar_day_returns(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.calendar_returns(fact(spark, root))
+
+
+def subnet_daily_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.point_in_time_fact(fact(spark, root), staged(spark, root, "subnets"))
+
+
+def subnet_daily_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.corrected_fact(
+        fact(spark, root), _flow_dedup(staged(spark, root, "tao_flow")), staged(spark, root, "subnets")
+    )
+
+
+def daily_risk_rank(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.daily_risk_rank(fact(spark, root))
+
+
+def alert_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.alert_backtest(fact(spark, root))
+
+
+def screener_with_alert_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The screener with which alert rules fire for each entity today."""
+    rows = latest(spark, root)
+    screen = reports.screener(rows).select(
+        "position", "netuid", "subnet", "emission_share", "flow_zscore", "price_7d_pct",
+        "dereg_risk_rank",
+    )
+    return screen.join(alert_plans.flags_for(rows), "netuid").select(
+        "position", "netuid", "subnet", "emission_share", "flow_zscore", "price_7d_pct",
+        "dereg_risk_rank", "flow_z_fires", "price_drop_fires", "dereg_fires",
+    )
+
+
+def snapshot_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_gaps(fact(spark, root))
+
+
+def orphan_flow_days(spark: SparkSession, root: str) -> DataFrame:
+    return history.orphan_flow_days(_flow_sums(staged(spark, root, "tao_flow")), fact(spark, root))
+
+
+def subnet_metadata_history(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata validity intervals, written as a table that later fetches extend."""
+    target = f"{new_run_dir(spark, 'history')}/subnet_metadata_history"
+    history.metadata_history(staged(spark, root, "subnets")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+# --- data-quality checks ---------------------------------------------------
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required key columns of staging and gold."""
+    pools = quality.null_counts(staged(spark, root, "pools"), "stg_pool_snapshots", ["netuid"])
+    daily_nulls = quality.null_counts(fact(spark, root), FACT_TABLE, ["netuid", "as_of_date"])
+    latest_nulls = quality.null_counts(latest(spark, root), LATEST_TABLE, ["netuid"])
+    return pools.unionByName(daily_nulls).unionByName(latest_nulls)
+
+
+def check_unique_netuid(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_values(latest(spark, root), "netuid")
+
+
+def check_fact_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_keys(fact(spark, root), ["netuid", "as_of_date"])
