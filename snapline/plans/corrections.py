@@ -16,8 +16,13 @@ from snapline.config import DEFAULT_ALERTS, DEFAULT_METRICS, AlertParams, Metric
 from snapline.operators.latest import greatest_per_key
 from snapline.operators.ranking import SMALL_LIMIT, rank_ascending
 from snapline.operators.timeseries import absorption_ratio, lag_delta, trailing_zscore_days
-from snapline.plans.daily import FLOW_SUM_COLUMNS, META_COLUMNS
-from snapline.plans.staging import SUBNET_COLUMNS
+from snapline.plans.daily import (
+    FLOW_DAILY_DEDUP_SQL,
+    FLOW_SUM_COLUMNS,
+    META_COLUMNS,
+    SUBNET_DAILY_SQL,
+)
+from snapline.plans.staging import STAGE_SUBNETS_SQL, SUBNET_COLUMNS
 
 
 def _day_number(day: str = "as_of_date") -> Column:
@@ -179,3 +184,73 @@ __all__ = [
     "calendar_returns", "metadata_as_of", "point_in_time_fact", "corrected_fact",
     "daily_risk_rank", "alert_backtest", "FLOW_SUM_COLUMNS",
 ]
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------
+# Written independently over the envelope tables: calendar lags by self-join,
+# metadata as known each day by an ASOF join.
+
+CALENDAR_RETURNS_SQL = f"""
+WITH d AS ({SUBNET_DAILY_SQL})
+SELECT d.netuid, d.as_of_date, d.alpha_price_tao,
+  d.alpha_price_tao / nullif(w.alpha_price_tao, 0) - 1 AS price_7d_cal_pct,
+  d.alpha_price_tao / nullif(m.alpha_price_tao, 0) - 1 AS price_30d_cal_pct
+FROM d
+LEFT JOIN d w ON w.netuid = d.netuid AND w.as_of_date = d.as_of_date - 7
+LEFT JOIN d m ON m.netuid = d.netuid AND m.as_of_date = d.as_of_date - 30"""
+
+_META_BY_DAY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, CAST(fetched_at AS DATE) AS fetch_date,
+    row_number() OVER (PARTITION BY netuid, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC,
+      subnet_name DESC NULLS LAST, owner_coldkey DESC NULLS LAST, registered_at DESC NULLS LAST,
+      registration_block DESC NULLS LAST, emission_share DESC NULLS LAST,
+      emission_enabled DESC NULLS LAST) AS rn
+  FROM ({STAGE_SUBNETS_SQL})) WHERE rn = 1"""
+
+POINT_IN_TIME_SQL = f"""
+WITH d AS ({SUBNET_DAILY_SQL}), m AS ({_META_BY_DAY_SQL}),
+j AS (
+  SELECT d.netuid, d.as_of_date, m.subnet_name, m.owner_coldkey, m.emission_share,
+    m.emission_enabled, d.alpha_price_tao, d.net_flow_tao, d.price_7d_pct, d.price_30d_pct,
+    d.flow_zscore, d.absorption_ratio
+  FROM d ASOF LEFT JOIN m ON d.netuid = m.netuid AND d.as_of_date >= m.fetch_date)
+SELECT *, emission_share - lag(emission_share, 7) OVER (PARTITION BY netuid ORDER BY as_of_date)
+  AS emission_share_7d_delta
+FROM j"""
+
+CORRECTED_SQL = f"""
+WITH d AS ({SUBNET_DAILY_SQL}), m AS ({_META_BY_DAY_SQL}), f AS ({FLOW_DAILY_DEDUP_SQL}),
+j AS (
+  SELECT d.netuid, d.as_of_date, m.subnet_name, m.emission_share, d.alpha_price_tao,
+    f.net_flow_tao
+  FROM d ASOF LEFT JOIN m ON d.netuid = m.netuid AND d.as_of_date >= m.fetch_date
+  LEFT JOIN f ON f.netuid = d.netuid AND f.flow_date = d.as_of_date)
+SELECT j.*,
+  j.alpha_price_tao / nullif(w.alpha_price_tao, 0) - 1 AS price_7d_pct,
+  j.alpha_price_tao / nullif(t.alpha_price_tao, 0) - 1 AS price_30d_pct,
+  (j.net_flow_tao - (SELECT avg(x.net_flow_tao) FROM j x WHERE x.netuid = j.netuid
+     AND x.as_of_date BETWEEN j.as_of_date - 30 AND j.as_of_date - 1))
+   / nullif((SELECT stddev_samp(x.net_flow_tao) FROM j x WHERE x.netuid = j.netuid
+     AND x.as_of_date BETWEEN j.as_of_date - 30 AND j.as_of_date - 1), 0) AS flow_zscore,
+  j.net_flow_tao / nullif(14400 * j.alpha_price_tao, 0) AS absorption_ratio,
+  j.emission_share - w.emission_share AS emission_share_7d_delta
+FROM j
+LEFT JOIN j w ON w.netuid = j.netuid AND w.as_of_date = j.as_of_date - 7
+LEFT JOIN j t ON t.netuid = j.netuid AND t.as_of_date = j.as_of_date - 30"""
+
+DAILY_RISK_RANK_SQL = f"""
+SELECT as_of_date, netuid, alpha_price_tao,
+  CAST(rank() OVER (PARTITION BY as_of_date ORDER BY alpha_price_tao ASC NULLS LAST) AS BIGINT)
+    AS risk_rank,
+  CAST(count(*) OVER (PARTITION BY as_of_date) AS BIGINT) AS n_entities
+FROM ({SUBNET_DAILY_SQL})"""
+
+ALERT_BACKTEST_SQL = f"""
+SELECT * FROM (
+  SELECT d.as_of_date, d.netuid,
+    coalesce(abs(d.flow_zscore) >= 2.5, false) AS flow_z_fires,
+    coalesce(d.price_7d_pct <= -0.15, false) AS price_drop_fires,
+    coalesce(r.risk_rank <= 5, false) AS dereg_fires
+  FROM ({SUBNET_DAILY_SQL}) d JOIN ({DAILY_RISK_RANK_SQL}) r USING (as_of_date, netuid))
+WHERE flow_z_fires OR price_drop_fires OR dereg_fires"""

@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 
 from snapline import jobs
-from snapline.plans import alerts, daily, latest, reports, staging
+from snapline.plans import (
+    alerts,
+    bronze,
+    corrections,
+    daily,
+    history,
+    latest,
+    refresh,
+    reports,
+    staging,
+)
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -30,6 +40,26 @@ CASES = [
     ("alert_price_drop", jobs.alert_price_drop, alerts.PRICE_DROP_HITS_SQL),
     ("alert_dereg_risk", jobs.alert_dereg_risk, alerts.DEREG_RISK_HITS_SQL),
     ("alert_messages", jobs.alert_messages, alerts.ALERT_MESSAGES_SQL),
+    ("explode_bronze_records", jobs.explode_bronze_records, bronze.EXPLODED_RECORDS_SQL),
+    ("bronze_landing_stats", jobs.bronze_landing_stats, bronze.LANDING_STATS_SQL),
+    ("peek_first_records", jobs.peek_first_records, bronze.FIRST_RECORDS_SQL),
+    ("record_field_inventory", jobs.record_field_inventory, bronze.FIELD_INVENTORY_SQL),
+    ("quarantine_unkeyed_records", jobs.quarantine_unkeyed_records, bronze.QUARANTINE_SQL),
+    ("late_record_profile", jobs.late_record_profile, bronze.LATE_PROFILE_SQL),
+    ("repeated_record_report", jobs.repeated_record_report, bronze.REPEATED_RECORDS_SQL),
+    ("calendar_day_returns", jobs.calendar_day_returns, corrections.CALENDAR_RETURNS_SQL),
+    ("subnet_daily_point_in_time", jobs.subnet_daily_point_in_time, corrections.POINT_IN_TIME_SQL),
+    ("subnet_daily_corrected", jobs.subnet_daily_corrected, corrections.CORRECTED_SQL),
+    ("daily_risk_rank", jobs.daily_risk_rank, corrections.DAILY_RISK_RANK_SQL),
+    ("alert_backtest", jobs.alert_backtest, corrections.ALERT_BACKTEST_SQL),
+    ("snapshot_gap_report", jobs.snapshot_gap_report, history.SNAPSHOT_GAPS_SQL),
+    ("orphan_flow_days", jobs.orphan_flow_days, history.ORPHAN_FLOW_DAYS_SQL),
+    ("subnet_metadata_history", jobs.subnet_metadata_history, history.METADATA_HISTORY_SQL),
+    ("check_required_columns", jobs.check_required_columns, refresh.REQUIRED_COLUMNS_SQL),
+    ("check_unique_netuid", jobs.check_unique_netuid, refresh.UNIQUE_NETUID_SQL),
+    ("check_fact_key_unique", jobs.check_fact_key_unique, refresh.FACT_KEY_UNIQUE_SQL),
+    ("refresh_gold_tables", jobs.refresh_gold_tables, refresh.GOLD_REPORT_SQL),
+    ("count_exported_fact", jobs.count_exported_fact, refresh.EXPORTED_COUNT_SQL),
 ]
 
 
