@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from snapline.config import DEFAULT_ALERTS
 from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
-from snapline.plans import bronze, corrections, history, reports
+from snapline.plans import bronze, corrections, history, ingest, reports
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
 from snapline.plans.refresh import refresh_gold
 from snapline.plans.staging import STAGERS
 from snapline.session import new_run_dir
-from snapline.sources.envelopes import DATASETS, read_envelopes, records_of
+from snapline.sources import pages
+from snapline.sources.envelopes import DATASETS, read_envelopes, records_of, table_path
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
 
 # Dashboard "today": the last day of the landed span.
@@ -311,3 +312,64 @@ def check_unique_netuid(spark: SparkSession, root: str) -> DataFrame:
 
 def check_fact_key_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_keys(fact(spark, root), ["netuid", "as_of_date"])
+
+
+# --- ingest ----------------------------------------------------------------
+
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
+
+
+def extract_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every distinct landed response page, whatever the body's shape."""
+    return pages.page_records(_table(spark, root, "api_pages"))
+
+
+def page_has_next(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct page: its record count and whether another page follows."""
+    return pages.page_flags(_table(spark, root, "api_pages")).select(
+        "dataset", "run_id", "page", "n_records", "has_next"
+    )
+
+
+def assemble_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each fetch's records in page order, up to its first page without a successor."""
+    api_pages = _table(spark, root, "api_pages")
+    return pages.assembled_records(api_pages, pages.walked_pages(pages.page_flags(api_pages)))
+
+
+def build_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """One envelope per planned fetch with its assembled records."""
+    api_pages = _table(spark, root, "api_pages")
+    records = pages.assembled_records(api_pages, pages.walked_pages(pages.page_flags(api_pages)))
+    return pages.envelopes_for(_table(spark, root, "fetch_runs"), records)
+
+
+def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per planned fetch of an enabled dataset: landed, no pages, or an unreadable page."""
+    fetches = ingest.planned_fetches(
+        _table(spark, root, "fetch_runs"), _table(spark, root, "endpoint_registry")
+    )
+    return ingest.fetch_outcomes(_table(spark, root, "api_pages"), fetches)
+
+
+def _land(spark: SparkSession, root: str, cadence: str | None) -> DataFrame:
+    bronze_root = f"{new_run_dir(spark, 'bronze')}"
+    landing = ingest.land(
+        _table(spark, root, "api_pages"),
+        _table(spark, root, "fetch_runs"),
+        _table(spark, root, "endpoint_registry"),
+        bronze_root,
+        cadence=cadence,
+    )
+    return landing.envelopes
+
+
+def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ingest: land every planned fetch as a bronze envelope; returns what landed."""
+    return _land(spark, root, None)
+
+
+def land_hourly_pools(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly ingest: land the hourly fetches of hourly datasets only."""
+    return _land(spark, root, "hourly")
