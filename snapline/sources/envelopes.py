@@ -22,9 +22,10 @@ ENVELOPE_SCHEMA = (
     "fetched_at STRING, endpoint STRING, run_id STRING, row_count BIGINT, "
     "data ARRAY<STRING>, dt STRING"
 )
-# The JSON files carry no ``dt`` field; it comes from the ``dt=`` folder.
+# The JSON files carry no ``dt`` field; it comes from the ``dt=`` folder. Records
+# are read as VARIANT so each keeps its JSON form (a string record stays quoted).
 JSON_ENVELOPE_SCHEMA = (
-    "fetched_at STRING, endpoint STRING, run_id STRING, row_count BIGINT, data ARRAY<STRING>"
+    "fetched_at STRING, endpoint STRING, run_id STRING, row_count BIGINT, data ARRAY<VARIANT>"
 )
 
 # Dataset name -> envelope table name.
@@ -53,12 +54,16 @@ def read_bronze_json(spark: SparkSession, dataset_dir: str, multiline: bool = Fa
     Records come back as compact JSON text. A malformed envelope fails the
     read instead of silently turning into an all-NULL row.
     """
-    return (
+    raw = (
         spark.read.schema(JSON_ENVELOPE_SCHEMA + ", dt STRING")
         .option("mode", "FAILFAST")
         .option("multiLine", multiline)
         .json(dataset_dir)
-        .select(*[c.split(" ")[0] for c in ENVELOPE_SCHEMA.split(", ")])
+    )
+    return raw.select(
+        "fetched_at", "endpoint", "run_id", "row_count",
+        F.transform("data", lambda x: F.to_json(x)).alias("data"),
+        "dt",
     )
 
 
