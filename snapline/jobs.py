@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from snapline.config import DEFAULT_ALERTS
 from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
-from snapline.plans import bronze, corrections, history, ingest, reports
+from snapline.plans import bronze, corrections, history, incremental, ingest, reports
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
@@ -31,7 +31,14 @@ from snapline.plans.refresh import refresh_gold
 from snapline.plans.staging import STAGERS
 from snapline.session import new_run_dir
 from snapline.sources import pages
-from snapline.sources.envelopes import DATASETS, read_envelopes, records_of, table_path
+from snapline.sources.envelopes import (
+    DATASETS,
+    explode_records,
+    read_envelopes,
+    records_of,
+    table_path,
+)
+from snapline.streaming import daily_fact, flow_sums, pool_latest
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
 
 # Dashboard "today": the last day of the landed span.
@@ -373,3 +380,47 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
 def land_hourly_pools(spark: SparkSession, root: str) -> DataFrame:
     """Hourly ingest: land the hourly fetches of hourly datasets only."""
     return _land(spark, root, "hourly")
+
+
+# --- incremental and streaming -----------------------------------------------
+
+UPSERT_CUTOFF = "2025-12-24"
+UPSERT_COLUMNS = (
+    "netuid", "as_of_date", "subnet_name", "emission_share", "alpha_price_tao", "net_flow_tao",
+    "price_7d_pct", "price_30d_pct", "flow_zscore", "absorption_ratio",
+)
+
+
+def upsert_daily_fact(spark: SparkSession, root: str) -> DataFrame:
+    """A stored fact built from envelopes landed through the cutoff, then merged with
+    the envelopes landed after it (only touched entities are recomputed)."""
+    store = incremental.FactStore(spark, new_run_dir(spark, "fact-store"))
+    for batch, landed in (
+        (f"through-{UPSERT_CUTOFF}", F.col("dt") <= F.lit(UPSERT_CUTOFF)),
+        (f"after-{UPSERT_CUTOFF}", F.col("dt") > F.lit(UPSERT_CUTOFF)),
+    ):
+        records = {
+            name: explode_records(read_envelopes(spark, root, name).where(landed))
+            for name in DATASETS
+        }
+        store.apply(batch, records)
+    return store.read_fact().select(*UPSERT_COLUMNS)
+
+
+def stream_flow_daily_sums(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-flow-sums")
+    return flow_sums.run(spark, root, f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_pool_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-pool-latest")
+    return pool_latest.run(spark, root, f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_subnet_daily_incremental(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-daily")
+    fact_rows = daily_fact.run(spark, root, f"{run}/store", f"{run}/checkpoint")
+    return fact_rows.select(
+        "netuid", "as_of_date", "alpha_price_tao", "net_flow_tao", "emission_share",
+        "price_7d_pct", "price_30d_pct", "flow_zscore", "absorption_ratio",
+    )
