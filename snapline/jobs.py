@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from snapline.config import DEFAULT_ALERTS
 from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
-from snapline.plans import bronze, corrections, history, incremental, ingest, reports
+from snapline.plans import (
+    bronze,
+    corrections,
+    forecast,
+    history,
+    incremental,
+    ingest,
+    reports,
+    risk,
+)
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
@@ -424,3 +433,20 @@ def stream_subnet_daily_incremental(spark: SparkSession, root: str) -> DataFrame
         "netuid", "as_of_date", "alpha_price_tao", "net_flow_tao", "emission_share",
         "price_7d_pct", "price_30d_pct", "flow_zscore", "absorption_ratio",
     )
+
+
+# --- risk ranks and forecast ---------------------------------------------------
+
+def approx_global_price_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate cross-entity price rank from a quantile sketch, within 0.1% of the rows."""
+    return risk.approx_price_rank(latest(spark, root))
+
+
+def ema_price_dereg_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Risk rank by each entity's exponentially weighted mean price."""
+    return risk.ema_dereg_rank(fact(spark, root), latest(spark, root))
+
+
+def price_drop_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Drop probability for each entity's latest day from a model fitted on earlier days."""
+    return forecast.fit_and_score(fact(spark, root)).scores

@@ -111,3 +111,56 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     for k in keys:
         joined = joined.drop(right[k])
     return joined
+
+
+def approx_rank_ascending(
+    df: DataFrame,
+    value: str,
+    name: str = "approx_rank",
+    probes: int = 1000,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Approximate ascending rank without ordering all values together.
+
+    A quantile sketch (``percentile_approx``) of the non-NULL values gives
+    ``probes - 1`` cut points, a bounded list the driver turns into bucket
+    boundaries. Each row then finds, by binary search, how many cut points lie
+    strictly below its value; ``1 + round(k * n / probes)`` estimates the rank.
+    The error is at most about ``n / probes + n / accuracy`` positions (0.1%
+    of the rows by default), and a smaller value never gets a larger rank.
+    NaN ranks after every number and NULL after every non-NULL value, exactly.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    numbers = df.where(F.col(value).isNotNull() & ~F.isnan(value))
+    cuts = [i / probes for i in range(1, probes)]
+    stats = numbers.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, cuts, accuracy).alias("cuts"),
+    ).first()
+    n_numbers = int(stats["n"])
+    n_nan = df.where(F.isnan(value)).count()
+    if n_numbers == 0:
+        estimate = F.lit(1).cast("long")
+    else:
+        sorted_cuts = sorted(float(c) for c in stats["cuts"])
+        distinct = sorted(set(sorted_cuts))
+        at_or_below = [sum(1 for c in sorted_cuts if c <= u) for u in distinct]
+        splits = [float("-inf"), *distinct, float("inf")]
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep"
+        )
+        df = bucketed.transform(df.withColumn("_v", F.col(value).cast("double")))
+        b = F.col("_b").cast("int")
+        bounds = F.array(*[F.lit(u) for u in distinct])
+        counts = F.array(F.lit(0), *[F.lit(c) for c in at_or_below])
+        on_cut = (b >= 1) & (F.element_at(bounds, F.greatest(b, F.lit(1))) == F.col(value))
+        below = F.when(on_cut, F.element_at(counts, b)).otherwise(F.element_at(counts, b + 1))
+        estimate = (F.lit(1) + F.round(below * F.lit(n_numbers / probes))).cast("long")
+    rank = (
+        F.when(F.col(value).isNull(), F.lit(1 + n_numbers + n_nan))
+        .when(F.isnan(value), F.lit(1 + n_numbers))
+        .otherwise(estimate)
+        .cast("long")
+    )
+    return df.withColumn(name, rank).drop("_v", "_b")
