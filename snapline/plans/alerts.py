@@ -134,7 +134,7 @@ def flags_for(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFr
     )
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 # The rules and their text written independently over the envelope tables.
 
 FLOW_Z_HITS_SQL = f"""

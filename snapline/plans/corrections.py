@@ -186,7 +186,7 @@ __all__ = [
 ]
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 # Written independently over the envelope tables: calendar lags by self-join,
 # metadata as known each day by an ASOF join.
 

@@ -142,7 +142,7 @@ def sorted_fact(fact: DataFrame) -> DataFrame:
     return fact.orderBy("as_of_date", "netuid")
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 # The fact written independently as DuckDB SQL over the envelope tables;
 # tests compare the Spark plans with it.
 

@@ -100,7 +100,7 @@ def extend_history(history: DataFrame, new_subnets: DataFrame) -> DataFrame:
     return kept.unionByName(metadata_history(padded))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 
 SNAPSHOT_GAPS_SQL = f"""
 SELECT netuid, min(as_of_date) AS first_date, max(as_of_date) AS last_date, count(*) AS n_days,

@@ -178,7 +178,7 @@ def _no_records(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "fetched_at timestamp_ntz, rec string")
 
 
-# Reference SQL (DuckDB): after all batches, the stored fact equals the full
+# Independent SQL check (DuckDB): after all batches, the stored fact equals the full
 # build over all envelopes.
 def fact_columns_sql(columns: Sequence[str]) -> str:
     return f"SELECT {', '.join(columns)} FROM ({SUBNET_DAILY_SQL})"

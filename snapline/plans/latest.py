@@ -34,7 +34,7 @@ def build_latest(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
     return ranked.select(*LATEST_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the envelope tables; tests compare with it.
+# Independent SQL check (DuckDB) over the envelope tables; tests compare with it.
 SUBNET_LATEST_SQL = f"""
 SELECT * EXCLUDE (rn),
   CAST(rank() OVER (ORDER BY alpha_price_tao ASC NULLS LAST) AS BIGINT) AS dereg_risk_rank,

@@ -53,7 +53,7 @@ def refresh_gold(
     )
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 # The data-quality checks written independently over the envelope tables.
 
 REQUIRED_COLUMNS_SQL = f"""

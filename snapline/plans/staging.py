@@ -175,7 +175,7 @@ __all__ = [
 ]
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------
+# --- Independent SQL check (DuckDB) ----------------------------------------------
 # The same staging rules written independently in DuckDB SQL over the envelope
 # tables (registered as views under their table names); tests compare the
 # Spark staging with it.

@@ -48,5 +48,5 @@ def run(spark: SparkSession, source_root: str, table: str, checkpoint: str,
     return spark.read.parquet(table).select("netuid", "flow_date", *FLOW_SUM_COLUMNS)
 
 
-# Reference SQL (DuckDB): after all input, the table equals the batch daily sums.
+# Independent SQL check (DuckDB): after all input, the table equals the batch daily sums.
 STREAMED_FLOW_SUMS_SQL = FLOW_DAILY_SUMS_SQL

@@ -49,7 +49,7 @@ def run(spark: SparkSession, source_root: str, table: str, checkpoint: str, buck
     return spark.read.parquet(table).select(*BOARD_COLUMNS)
 
 
-# Reference SQL (DuckDB): each entity's greatest staged row, from the whole table.
+# Independent SQL check (DuckDB): each entity's greatest staged row, from the whole table.
 POOL_BOARD_SQL = f"""
 SELECT netuid, snapshot_at, alpha_price_tao, tao_reserve, market_cap_tao, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY netuid ORDER BY snapshot_at DESC, fetched_at DESC,

@@ -1,4 +1,4 @@
-"""Compare a Spark result with rows from a reference query."""
+"""Compare a Spark result with rows from an independent SQL query."""
 
 from __future__ import annotations
 

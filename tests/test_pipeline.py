@@ -62,7 +62,7 @@ def odd_duck():
     con.close()
 
 
-def test_odd_tables_match_reference_sql(spark, odd_duck):
+def test_odd_tables_match_independent_sql(spark, odd_duck):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     report = {r.table_name: r for r in jobs.refresh_gold_tables(spark, odd).collect()}
     assert all(r.n_null_keys == 0 and r.n_dup_keys == 0 for r in report.values())

@@ -64,7 +64,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, duck, name, job, sql):
+def test_matches_independent_sql(spark, sf, duck, name, job, sql):
     df = job(spark, sf)
     expected = duck.execute(sql).fetchall()
     assert_same_rows(df, expected)
