@@ -31,7 +31,7 @@ from snapline.plans.daily import FACT_COLUMNS, SUBNET_DAILY_SQL, build_fact
 from snapline.plans.staging import STAGERS
 from snapline.session import cut_lineage
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 
 def entity_bucket(netuid: Column, buckets: int) -> Column:
@@ -55,20 +55,24 @@ def replace_partitions(
     rows gives the same table.
     """
     spark = changed.sparkSession
-    changed = cut_lineage(changed)
-    if _exists(spark, path):
-        touched = [r[0] for r in changed.select(partition).distinct().collect()]
-        existing = spark.read.parquet(path).where(F.col(partition).isin(touched))
-        kept = existing.join(changed.select(*key), list(key), "left_anti")
-        merged = cut_lineage(kept.unionByName(changed.select(*existing.columns)))
-    else:
-        merged = changed
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    changed = changed.persist()
+    try:
+        if _exists(spark, path):
+            touched = [r[0] for r in changed.select(partition).distinct().collect()]
+            existing = spark.read.parquet(path).where(F.col(partition).isin(touched))
+            kept = existing.join(changed.select(*key), list(key), "left_anti")
+            # Materialised before the overwrite: the rewrite must not read the files it replaces.
+            merged = cut_lineage(kept.unionByName(changed.select(*existing.columns)))
+        else:
+            merged = changed
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(path)
+        )
+    finally:
+        changed.unpersist()
 
 
 class FactStore:
@@ -118,7 +122,9 @@ class FactStore:
                 "bucket", entity_bucket(F.col("netuid"), self.buckets)
             ).withColumn("batch", F.lit(batch))
             (
-                staged.write.mode("overwrite")
+                # One writer per bucket: each batch adds one file per bucket.
+                staged.repartition("bucket")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch", "bucket")
                 .parquet(self.silver_path(dataset))
@@ -158,7 +164,6 @@ class FactStore:
     def _replace_entities(self, fresh: DataFrame, touched: DataFrame) -> None:
         """Rewrite the touched buckets: fresh rows for touched entities, stored rows otherwise."""
         spark = self.spark
-        fresh = cut_lineage(fresh)
         if _exists(spark, self.fact_path):
             buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
             stored = spark.read.parquet(self.fact_path).where(F.col("bucket").isin(buckets))
@@ -167,7 +172,8 @@ class FactStore:
         else:
             merged = fresh
         (
-            merged.write.mode("overwrite")
+            merged.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self.fact_path)

@@ -7,10 +7,10 @@ tables are checked before they replace the published ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from snapline.config import DEFAULT_METRICS, MetricParams
-from snapline.operators.quality import DataQualityError, null_counts
 from snapline.plans.daily import FACT_KEY, SUBNET_DAILY_SQL, build_fact, sorted_fact
 from snapline.plans.latest import SUBNET_LATEST_SQL, build_latest
 from snapline.plans.staging import (
@@ -38,12 +38,20 @@ def refresh_gold(
     datasets. Returns one report row per table written:
     (table_name, n_rows, n_null_keys, n_dup_keys).
     """
-    pools = stage_pool_snapshots(pool_records)
-    staged_nulls = null_counts(pools, "stg_pool_snapshots", ["netuid"]).first()["n_null"]
-    if staged_nulls:
-        raise DataQualityError(f"stg_pool_snapshots: {staged_nulls} rows with a NULL netuid")
-    fact = sorted_fact(build_fact(pools, stage_tao_flow(flow_records), stage_subnets(subnet_records), params))
-    fact_report = publish(fact, gold_root, FACT_TABLE, FACT_KEY)
+    # The staged-key check is observed while the fact is computed: no extra pass.
+    staged_check = Observation("stg_pool_snapshots")
+    pools = stage_pool_snapshots(pool_records).observe(
+        staged_check, F.count_if(F.col("netuid").isNull()).alias("n_null_netuid")
+    )
+
+    def staged_problem() -> str | None:
+        n_null = staged_check.get.get("n_null_netuid", 0)
+        return f"stg_pool_snapshots: {n_null} rows with a NULL netuid" if n_null else None
+
+    fact = sorted_fact(
+        build_fact(pools, stage_tao_flow(flow_records), stage_subnets(subnet_records), params)
+    )
+    fact_report = publish(fact, gold_root, FACT_TABLE, FACT_KEY, upstream_check=staged_problem)
     latest = build_latest(read_gold(spark, gold_root, FACT_TABLE))
     latest_report = publish(latest.orderBy("netuid"), gold_root, LATEST_TABLE, ["netuid"])
     return spark.createDataFrame(

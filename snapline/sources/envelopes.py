@@ -44,7 +44,21 @@ def table_path(root: str, table: str) -> str:
 
 def read_envelopes(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Envelope table of one dataset, read with the declared schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(root, ENVELOPE_TABLES[dataset]))
+    envelopes = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(root, ENVELOPE_TABLES[dataset]))
+    return spread_small_scan(envelopes)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than cores.
+
+    Parsing records is the costly step; a table stored as a few unsplittable
+    files would otherwise be parsed by a few tasks. A large landing already
+    yields many splits and is left as it is, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_bronze_json(spark: SparkSession, dataset_dir: str, multiline: bool = False) -> DataFrame:
@@ -80,12 +94,10 @@ def explode_records(envelopes: DataFrame, dataset: str | None = None) -> DataFra
     Envelopes landed twice give their records twice.
     """
     cols = [] if dataset is None else [F.lit(dataset).alias("dataset")]
-    return envelopes.select(
-        *cols,
-        fetched_at_ts().alias("fetched_at"),
-        "run_id",
-        "dt",
-        F.posexplode("data").alias("pos", "rec"),
+    # The fetch time is typed once per envelope, before the records fan out.
+    typed = envelopes.select(*cols, fetched_at_ts().alias("fetched_at"), "run_id", "dt", "data")
+    return typed.select(
+        *[c for c in typed.columns if c != "data"], F.posexplode("data").alias("pos", "rec")
     )
 
 

@@ -9,7 +9,7 @@ was, so readers never see unchecked data.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +39,13 @@ def publish(
     gold_root: str,
     table: str,
     key: Sequence[str],
+    upstream_check: Callable[[], str | None] | None = None,
 ) -> dict:
     """Write ``df`` as gold table ``table`` after checking its key; return the check report.
 
     Raises :class:`DataQualityError` (and publishes nothing) when a key column
-    is NULL or a key value repeats.
+    is NULL, a key value repeats, or ``upstream_check`` (run after the write,
+    for checks observed while computing ``df``) returns a problem description.
     """
     spark = df.sparkSession
     target = gold_path(gold_root, table)
@@ -51,11 +53,13 @@ def publish(
     df.write.mode("errorifexists").parquet(staging)
     report = key_report(spark.read.parquet(staging), table, key).first().asDict()
     staging_fs, staging_path = _fs(spark, staging)
-    if report["n_null_keys"] or report["n_dup_keys"]:
+    problem = upstream_check() if upstream_check else None
+    if report["n_null_keys"] or report["n_dup_keys"] or problem:
         staging_fs.delete(staging_path, True)
         raise DataQualityError(
             f"{table}: {report['n_null_keys']} rows with a NULL key, "
-            f"{report['n_dup_keys']} repeated keys; previous table kept"
+            f"{report['n_dup_keys']} repeated keys{'; ' + problem if problem else ''}; "
+            "previous table kept"
         )
     fs, target_path = _fs(spark, target)
     if fs.exists(target_path):
