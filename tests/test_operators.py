@@ -111,8 +111,9 @@ def _greedy(lines, cap, header):
     return [(header + "\n" if i == 0 else "") + c for i, c in enumerate(chunks)]
 
 
+@pytest.mark.parametrize("fold_limit", [0, 10**6])
 @pytest.mark.parametrize("first_long", [False, True])
-def test_digest_matches_greedy(spark, first_long):
+def test_digest_matches_greedy(spark, first_long, fold_limit):
     rng = random.Random(11)
     lines = ["- " + "é" * rng.randint(1, 60) + f" line {i}" for i in range(400)]
     lines[57] = "- " + "x" * 150  # longer than the cap
@@ -120,7 +121,8 @@ def test_digest_matches_greedy(spark, first_long):
     if first_long:
         lines[0] = "- " + "z" * 200
     df = spark.createDataFrame(list(enumerate(lines)), "k int, line string")
-    got = pack_lines(df, [F.col("k")], "line", cap=120, header="H", block_lines=7, small_limit=0)
+    got = pack_lines(df, [F.col("k")], "line", cap=120, header="H", block_lines=7, small_limit=0,
+                     fold_limit=fold_limit)
     rows = sorted((r.chunk_no, r.content) for r in got.collect())
     assert [c for _, c in rows] == _greedy(lines, 120, "H")
     assert [n for n, _ in rows] == list(range(len(rows)))
