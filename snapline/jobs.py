@@ -284,6 +284,11 @@ def alert_backtest(spark: SparkSession, root: str) -> DataFrame:
     return corrections.alert_backtest(fact(spark, root))
 
 
+def alert_onsets(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which each rule starts firing for an entity (standing breaches once)."""
+    return corrections.alert_onsets(fact(spark, root))
+
+
 def screener_with_alert_flags(spark: SparkSession, root: str) -> DataFrame:
     """The screener with which alert rules fire for each entity today."""
     rows = latest(spark, root)

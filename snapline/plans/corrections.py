@@ -158,15 +158,15 @@ def daily_risk_rank(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFram
     return ranked.select("as_of_date", "netuid", "alpha_price_tao", "risk_rank", "n_entities")
 
 
-def alert_backtest(
+def daily_rule_flags(
     fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
 ) -> DataFrame:
-    """The three rules evaluated on every historical day; rows where any fires."""
+    """Per fact row, which of the three rules fires that day (NULL metrics never fire)."""
     ranks = daily_risk_rank(fact, small_limit).select("as_of_date", "netuid", "risk_rank")
     rows = fact.select("as_of_date", "netuid", "flow_zscore", "price_7d_pct").join(
         ranks, ["as_of_date", "netuid"]
     )
-    flags = rows.select(
+    return rows.select(
         "as_of_date",
         "netuid",
         F.coalesce(F.abs("flow_zscore") >= F.lit(params.flow_z), F.lit(False)).alias("flow_z_fires"),
@@ -177,12 +177,38 @@ def alert_backtest(
             "dereg_fires"
         ),
     )
+
+
+def alert_onsets(
+    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
+) -> DataFrame:
+    """(as_of_date, netuid, rule) where a rule fires on an entity's row but did not
+    fire on its previous row, so a standing breach is reported once, when it starts."""
+    flags = daily_rule_flags(fact, params, small_limit)
+    w = Window.partitionBy("netuid").orderBy("as_of_date")
+    rules = (("flow_z", "flow_z_fires"), ("price_drop", "price_drop_fires"),
+             ("dereg_risk", "dereg_fires"))
+    starts = flags.select(
+        "as_of_date", "netuid",
+        *[(F.col(c) & ~F.coalesce(F.lag(c).over(w), F.lit(False))).alias(name) for name, c in rules],
+    )
+    pairs = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
+    return starts.selectExpr(
+        "as_of_date", "netuid", f"stack({len(rules)}, {pairs}) AS (rule, starts)"
+    ).where("starts").select("as_of_date", "netuid", "rule")
+
+
+def alert_backtest(
+    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
+) -> DataFrame:
+    """The three rules evaluated on every historical day; rows where any fires."""
+    flags = daily_rule_flags(fact, params, small_limit)
     return flags.where(F.col("flow_z_fires") | F.col("price_drop_fires") | F.col("dereg_fires"))
 
 
 __all__ = [
     "calendar_returns", "metadata_as_of", "point_in_time_fact", "corrected_fact",
-    "daily_risk_rank", "alert_backtest", "FLOW_SUM_COLUMNS",
+    "daily_risk_rank", "daily_rule_flags", "alert_onsets", "alert_backtest", "FLOW_SUM_COLUMNS",
 ]
 
 
@@ -254,3 +280,18 @@ SELECT * FROM (
     coalesce(r.risk_rank <= 5, false) AS dereg_fires
   FROM ({SUBNET_DAILY_SQL}) d JOIN ({DAILY_RISK_RANK_SQL}) r USING (as_of_date, netuid))
 WHERE flow_z_fires OR price_drop_fires OR dereg_fires"""
+
+ALERT_ONSETS_SQL = f"""
+WITH d AS ({SUBNET_DAILY_SQL}),
+f AS (
+  SELECT d.as_of_date, d.netuid,
+    coalesce(abs(d.flow_zscore) >= 2.5, false) AS flow_z,
+    coalesce(d.price_7d_pct <= -0.15, false) AS price_drop,
+    coalesce(r.risk_rank <= 5, false) AS dereg_risk
+  FROM d JOIN ({DAILY_RISK_RANK_SQL}) r USING (as_of_date, netuid)),
+l AS (
+  SELECT *, lag(flow_z) OVER w AS p1, lag(price_drop) OVER w AS p2, lag(dereg_risk) OVER w AS p3
+  FROM f WINDOW w AS (PARTITION BY netuid ORDER BY as_of_date))
+SELECT as_of_date, netuid, 'flow_z' AS rule FROM l WHERE flow_z AND NOT coalesce(p1, false)
+UNION ALL SELECT as_of_date, netuid, 'price_drop' FROM l WHERE price_drop AND NOT coalesce(p2, false)
+UNION ALL SELECT as_of_date, netuid, 'dereg_risk' FROM l WHERE dereg_risk AND NOT coalesce(p3, false)"""

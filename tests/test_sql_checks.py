@@ -52,6 +52,7 @@ CASES = [
     ("subnet_daily_corrected", jobs.subnet_daily_corrected, corrections.CORRECTED_SQL),
     ("daily_risk_rank", jobs.daily_risk_rank, corrections.DAILY_RISK_RANK_SQL),
     ("alert_backtest", jobs.alert_backtest, corrections.ALERT_BACKTEST_SQL),
+    ("alert_onsets", jobs.alert_onsets, corrections.ALERT_ONSETS_SQL),
     ("snapshot_gap_report", jobs.snapshot_gap_report, history.SNAPSHOT_GAPS_SQL),
     ("orphan_flow_days", jobs.orphan_flow_days, history.ORPHAN_FLOW_DAYS_SQL),
     ("subnet_metadata_history", jobs.subnet_metadata_history, history.METADATA_HISTORY_SQL),
