@@ -32,6 +32,7 @@ from snapline.plans import (
     ingest,
     reports,
     risk,
+    views,
 )
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
@@ -42,6 +43,8 @@ from snapline.session import new_run_dir
 from snapline.sources import pages
 from snapline.sources.envelopes import (
     DATASETS,
+    append_bronze,
+    read_bronze_json,
     explode_records,
     read_envelopes,
     records_of,
@@ -455,3 +458,28 @@ def ema_price_dereg_rank(spark: SparkSession, root: str) -> DataFrame:
 def price_drop_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Drop probability for each entity's latest day from a model fitted on earlier days."""
     return forecast.fit_and_score(fact(spark, root)).scores
+
+
+# --- storage and SQL access -------------------------------------------------
+
+def scan_bronze_json(spark: SparkSession, root: str) -> DataFrame:
+    """The envelope tables landed in the JSON layout, then scanned back with the declared schema."""
+    bronze_root = new_run_dir(spark, "bronze-json")
+    out = None
+    for name in DATASETS:
+        target = append_bronze(read_envelopes(spark, root, name), bronze_root, name)
+        part = read_bronze_json(spark, target).select(F.lit(name).alias("dataset"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def named_views(spark: SparkSession, root: str) -> DataFrame:
+    """Staging and gold tables registered as SQL views; their sizes, queried through SQL."""
+    names = views.register_views({
+        "stg_pool_snapshots": staged(spark, root, "pools"),
+        "stg_tao_flow": staged(spark, root, "tao_flow"),
+        "stg_subnets": staged(spark, root, "subnets"),
+        FACT_TABLE: fact(spark, root),
+        LATEST_TABLE: latest(spark, root),
+    })
+    return views.view_catalog(spark, names)

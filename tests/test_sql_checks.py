@@ -15,6 +15,7 @@ from snapline.plans import (
     refresh,
     reports,
     staging,
+    views,
 )
 from tests.compare import assert_same_rows
 
@@ -61,9 +62,17 @@ CASES = [
     ("check_fact_key_unique", jobs.check_fact_key_unique, refresh.FACT_KEY_UNIQUE_SQL),
     ("refresh_gold_tables", jobs.refresh_gold_tables, refresh.GOLD_REPORT_SQL),
     ("count_exported_fact", jobs.count_exported_fact, refresh.EXPORTED_COUNT_SQL),
+    ("named_views", jobs.named_views, views.VIEW_CATALOG_SQL),
 ]
 
 
+def test_entity_page_binds_its_key(spark, sf):
+    jobs.named_views(spark, sf)
+    rows = views.entity_page(spark, 1).collect()
+    assert len(rows) == 1 and rows[0].netuid == 1
+    assert views.entity_page(spark, -5).count() == 0
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_independent_sql(spark, sf, duck, name, job, sql):
     df = job(spark, sf)
