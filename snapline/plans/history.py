@@ -87,53 +87,13 @@ def extend_history(history: DataFrame, new_subnets: DataFrame) -> DataFrame:
     """
     touched = new_subnets.select("netuid").distinct()
     kept = history.join(touched, "netuid", "left_anti")
+    # Each stored version becomes one row at its start; the columns a version does
+    # not track are unknown there. New rows keep all their columns for tie-breaks.
     replay = history.join(touched, "netuid", "left_semi").select(
-        "netuid", *TRACKED, F.col("valid_from").alias("fetched_at")
+        "netuid", "subnet_name", "owner_coldkey",
+        F.lit(None).cast("timestamp_ntz").alias("registered_at"),
+        F.lit(None).cast("bigint").alias("registration_block"),
+        "emission_share", "emission_enabled", F.col("valid_from").alias("fetched_at"),
     )
-    rows = new_subnets.select("netuid", *TRACKED, "fetched_at").unionByName(replay)
-    # Columns the history does not track are not needed to find versions.
-    padded = rows.select(
-        "netuid", "subnet_name", "owner_coldkey", F.lit(None).cast("timestamp_ntz").alias("registered_at"),
-        F.lit(None).cast("bigint").alias("registration_block"), "emission_share", "emission_enabled",
-        "fetched_at",
-    )
-    return kept.unionByName(metadata_history(padded))
-
-
-# --- Independent SQL check (DuckDB) ----------------------------------------------
-
-SNAPSHOT_GAPS_SQL = f"""
-SELECT netuid, min(as_of_date) AS first_date, max(as_of_date) AS last_date, count(*) AS n_days,
-  CAST(max(as_of_date) - min(as_of_date) + 1 - count(*) AS BIGINT) AS n_missing,
-  CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap
-FROM (SELECT netuid, as_of_date,
-        as_of_date - lag(as_of_date) OVER (PARTITION BY netuid ORDER BY as_of_date) - 1 AS gap
-      FROM ({SUBNET_DAILY_SQL}))
-GROUP BY netuid"""
-
-ORPHAN_FLOW_DAYS_SQL = f"""
-WITH f AS ({FLOW_DAILY_SUMS_SQL}), p AS ({STAGE_POOL_SNAPSHOTS_SQL})
-SELECT f.*, f.netuid IN (SELECT netuid FROM p) AS has_any_snapshot
-FROM f WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.netuid = f.netuid
-                         AND CAST(p.snapshot_at AS DATE) = f.flow_date)"""
-
-METADATA_HISTORY_SQL = f"""
-WITH s AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY netuid, fetched_at ORDER BY
-      subnet_name DESC NULLS LAST, owner_coldkey DESC NULLS LAST, registered_at DESC NULLS LAST,
-      registration_block DESC NULLS LAST, emission_share DESC NULLS LAST,
-      emission_enabled DESC NULLS LAST) AS rn
-    FROM ({STAGE_SUBNETS_SQL})) WHERE rn = 1),
-c AS (
-  SELECT *, lag(fetched_at) OVER w IS NULL
-      OR subnet_name IS DISTINCT FROM lag(subnet_name) OVER w
-      OR owner_coldkey IS DISTINCT FROM lag(owner_coldkey) OVER w
-      OR emission_share IS DISTINCT FROM lag(emission_share) OVER w
-      OR emission_enabled IS DISTINCT FROM lag(emission_enabled) OVER w AS starts
-  FROM s WINDOW w AS (PARTITION BY netuid ORDER BY fetched_at))
-SELECT netuid, fetched_at AS valid_from,
-  lead(fetched_at) OVER (PARTITION BY netuid ORDER BY fetched_at) AS valid_to,
-  subnet_name, owner_coldkey, emission_share, emission_enabled,
-  lead(fetched_at) OVER (PARTITION BY netuid ORDER BY fetched_at) IS NULL AS is_current
-FROM c WHERE starts"""
+    rows = new_subnets.select(*SUBNET_COLUMNS).unionByName(replay)
+    return kept.unionByName(metadata_history(rows))

@@ -96,3 +96,14 @@ def test_forecast_finds_a_planted_signal(spark):
     result = forecast.fit_and_score(fact)
     assert result.holdout_auc is not None and result.holdout_auc > 0.75
     assert result.scores.count() == 40
+
+
+def test_metadata_history_extends_by_merge(spark, sf):
+    from snapline.plans import history
+
+    subnets = jobs.staged(spark, sf, "subnets")
+    cut = subnets.select(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]
+    stored = history.metadata_history(subnets.where(F.col("fetched_at") <= F.lit(cut)))
+    extended = history.extend_history(stored, subnets.where(F.col("fetched_at") > F.lit(cut)))
+    full = history.metadata_history(subnets)
+    assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
