@@ -457,7 +457,8 @@ def ema_price_dereg_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def price_drop_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Drop probability for each entity's latest day from a model fitted on earlier days."""
-    return forecast.fit_and_score(fact(spark, root)).scores
+    model_dir = f"{new_run_dir(spark, 'forecast')}/model"
+    return forecast.fit_and_score(fact(spark, root), model_dir).scores
 
 
 # --- storage and SQL access -------------------------------------------------

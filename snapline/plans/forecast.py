@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -68,7 +68,12 @@ def feature_names(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c not in ("netuid", "as_of_date", "label")]
 
 
-def fit_and_score(fact: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> ForecastResult:
+def fit_and_score(fact: DataFrame, model_dir: str, holdout_days: int = HOLDOUT_DAYS) -> ForecastResult:
+    """Fit on earlier days, evaluate on the held-out recent days, score latest rows.
+
+    The fitted pipeline is saved under ``model_dir`` and scoring uses the saved
+    model, so every score can be traced to a stored model.
+    """
     table = features(fact)
     last_day = table.agg(F.max("as_of_date")).first()[0]
     if last_day is None:
@@ -90,7 +95,8 @@ def fit_and_score(fact: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Forecast
     if n_train == 0 or train.select("label").distinct().count() < 2:
         model = None
     else:
-        model = pipeline.fit(train)
+        pipeline.fit(train).write().overwrite().save(model_dir)
+        model = PipelineModel.load(model_dir)
     auc = None
     if model is not None and test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))

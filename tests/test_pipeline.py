@@ -77,7 +77,7 @@ def test_fact_is_written_in_date_then_entity_order(spark, sf):
     assert rows == sorted(rows)
 
 
-def test_forecast_finds_a_planted_signal(spark):
+def test_forecast_finds_a_planted_signal(spark, tmp_path):
     rng = random.Random(1)
     rows = []
     # Made-up entities with a persistent flow z-score that drives the price drift:
@@ -93,7 +93,7 @@ def test_forecast_finds_a_planted_signal(spark):
         "*", F.lit(None).cast("double").alias("price_7d_pct"),
         F.lit(None).cast("double").alias("price_30d_pct"), F.lit(0.0).alias("absorption_ratio"),
     )
-    result = forecast.fit_and_score(fact)
+    result = forecast.fit_and_score(fact, str(tmp_path / "model"))
     assert result.holdout_auc is not None and result.holdout_auc > 0.75
     assert result.scores.count() == 40
 
