@@ -484,3 +484,13 @@ def named_views(spark: SparkSession, root: str) -> DataFrame:
         LATEST_TABLE: latest(spark, root),
     })
     return views.view_catalog(spark, names)
+
+
+def yield_trap_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Entities combining a top-decile issuance yield with a falling 7-row price."""
+    return alert_plans.yield_trap_hits(latest(spark, root), _pool_last(staged(spark, root, "pools")))
+
+
+def owner_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an entity's owner key across metadata fetches."""
+    return history.owner_changes(history.metadata_history(staged(spark, root, "subnets")))

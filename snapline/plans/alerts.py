@@ -171,3 +171,55 @@ UNION ALL
 SELECT 3, 'dereg_risk', position, netuid,
   {_SQL_PREFIX} || 'dereg risk rank #' || dereg_risk_rank || ' (proxy — lowest alpha price)'
 FROM ({DEREG_RISK_HITS_SQL})"""
+
+
+YIELD_TRAP_QUANTILE = 0.9
+
+
+def yield_trap_hits(
+    latest: DataFrame,
+    last_snapshots: DataFrame,
+    alpha_emission_per_day: float = 14400.0,
+    quantile: float = YIELD_TRAP_QUANTILE,
+    small_limit: int = SMALL_LIMIT,
+) -> DataFrame:
+    """Entities with a high issuance yield and a negative 7-row price return.
+
+    Validator yields are not landed, so the yield is estimated from the pool
+    snapshot of the entity's latest day: ``365 * alpha_emission_per_day /
+    alpha_outstanding``, the yearly issuance relative to the alpha in
+    circulation. "High" means at or above the ``quantile`` of that estimate
+    across all latest rows (a sketch-based cut point). A NULL estimate or
+    return never fires. Output: (position, netuid, subnet_name,
+    issuance_yield, price_7d_pct, message), highest yield first.
+    """
+    snaps = last_snapshots.select(
+        "netuid", F.col("snapshot_date").alias("as_of_date"), "alpha_outstanding"
+    )
+    rows = latest.select("netuid", "as_of_date", "subnet_name", "price_7d_pct").join(
+        snaps, ["netuid", "as_of_date"], "left"
+    ).withColumn(
+        "issuance_yield",
+        F.try_divide(F.lit(365.0 * alpha_emission_per_day), F.col("alpha_outstanding")),
+    )
+    cut = rows.agg(F.percentile_approx("issuance_yield", quantile, 100_000)).first()[0]
+    if cut is None:
+        hits = rows.where(F.lit(False))
+    else:
+        hits = rows.where(
+            (F.col("issuance_yield") >= F.lit(cut)) & (F.col("price_7d_pct") < F.lit(0.0))
+        )
+    order = [F.col("issuance_yield").desc(), F.col("netuid").asc()]
+    ranked = with_positions(
+        hits.select("netuid", "subnet_name", "issuance_yield", "price_7d_pct"), order,
+        "position", small_limit,
+    )
+    message = F.concat(
+        _prefix(), F.lit("yield trap: issuance "), fmt(F.col("issuance_yield"), "0.0%"),
+        F.lit(" a year while alpha/TAO "), fmt(F.col("price_7d_pct"), SIGNED_PERCENT),
+        F.lit(" over 7d"),
+    )
+    return ranked.select(
+        "position", "netuid", "subnet_name", "issuance_yield", "price_7d_pct",
+        message.alias("message"),
+    )

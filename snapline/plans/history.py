@@ -136,3 +136,32 @@ SELECT netuid, fetched_at AS valid_from,
   subnet_name, owner_coldkey, emission_share, emission_enabled,
   lead(fetched_at) OVER (PARTITION BY netuid ORDER BY fetched_at) IS NULL AS is_current
 FROM c WHERE starts"""
+
+
+def owner_changes(history: DataFrame) -> DataFrame:
+    """Owner key changes per entity: (netuid, changed_at, previous_owner, new_owner).
+
+    Taken from the metadata history: a version whose owner differs from the
+    previous version's, NULL owners included.
+    """
+    w = Window.partitionBy("netuid").orderBy("valid_from")
+    return history.select(
+        "netuid",
+        F.col("valid_from").alias("changed_at"),
+        F.lag("owner_coldkey").over(w).alias("previous_owner"),
+        F.col("owner_coldkey").alias("new_owner"),
+        F.lag("valid_from").over(w).isNotNull().alias("_has_previous"),
+    ).where(F.col("_has_previous") & ~F.col("previous_owner").eqNullSafe(F.col("new_owner"))).drop(
+        "_has_previous"
+    )
+
+
+OWNER_CHANGES_SQL = f"""
+WITH h AS ({METADATA_HISTORY_SQL}),
+l AS (SELECT netuid, valid_from AS changed_at,
+        lag(owner_coldkey) OVER (PARTITION BY netuid ORDER BY valid_from) AS previous_owner,
+        owner_coldkey AS new_owner,
+        lag(valid_from) OVER (PARTITION BY netuid ORDER BY valid_from) AS prev_from
+      FROM h)
+SELECT netuid, changed_at, previous_owner, new_owner FROM l
+WHERE prev_from IS NOT NULL AND previous_owner IS DISTINCT FROM new_owner"""

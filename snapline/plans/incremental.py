@@ -66,7 +66,9 @@ def replace_partitions(
         else:
             merged = changed
         (
-            merged.write.mode("overwrite")
+            # One writer per touched partition value: each rewrite leaves one file there.
+            merged.repartition(partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(path)

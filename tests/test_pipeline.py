@@ -107,3 +107,14 @@ def test_metadata_history_extends_by_merge(spark, sf):
     extended = history.extend_history(stored, subnets.where(F.col("fetched_at") > F.lit(cut)))
     full = history.metadata_history(subnets)
     assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
+
+
+def test_yield_trap_hits_follow_the_rule(spark, sf):
+    hits = jobs.yield_trap_alert(spark, sf).collect()
+    latest_rows = {r.netuid: r for r in jobs.build_subnet_latest(spark, sf).collect()}
+    assert [h.position for h in hits] == list(range(1, len(hits) + 1))
+    for h in hits:
+        assert h.price_7d_pct < 0 and h.price_7d_pct == latest_rows[h.netuid].price_7d_pct
+        assert h.message.startswith(f"**SN{h.netuid}** (")
+    yields = [h.issuance_yield for h in hits]
+    assert yields == sorted(yields, reverse=True)

@@ -63,6 +63,7 @@ CASES = [
     ("refresh_gold_tables", jobs.refresh_gold_tables, refresh.GOLD_REPORT_SQL),
     ("count_exported_fact", jobs.count_exported_fact, refresh.EXPORTED_COUNT_SQL),
     ("named_views", jobs.named_views, views.VIEW_CATALOG_SQL),
+    ("owner_changes", jobs.owner_changes, history.OWNER_CHANGES_SQL),
 ]
 
 
