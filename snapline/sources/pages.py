@@ -26,16 +26,28 @@ def _texts(elements: Column) -> Column:
     return F.transform(elements, lambda x: F.to_json(x))
 
 
-def payload_records(body: Column) -> Column:
-    """The records of a response body as an array of JSON texts (empty if none).
+def _parsed(pages: DataFrame, keep) -> DataFrame:
+    """Distinct pages with the body parsed once into VARIANT ``v`` (NULL when invalid).
+
+    The parse sits inside a generator so later expressions reuse it instead of
+    parsing the body again.
+    """
+    row = F.struct(
+        *[F.col(c) for c in keep],
+        F.try_parse_json("body").alias("v"),
+        F.substring(F.ltrim("body"), 1, 1).alias("head"),
+    )
+    return distinct_pages(pages).select(F.inline(F.array(row)))
+
+
+def payload_records(v: Column, head: Column) -> Column:
+    """The records of a parsed response body as an array of JSON texts (empty if none).
 
     Array: its elements. Object whose ``data`` is an array: those elements.
     Object with any other non-null ``data``: that one value. Object with
     ``data`` absent or JSON null: the object itself. Scalars, JSON null and
-    invalid text: no records.
+    invalid text: no records. ``head`` is the body's first non-blank character.
     """
-    v = F.try_parse_json(body)
-    head = F.substring(F.ltrim(body), 1, 1)
     data = F.try_variant_get(v, "$.data", "variant")
     data_array = F.try_variant_get(v, "$.data", "array<variant>")
     whole_array = F.try_variant_get(v, "$", "array<variant>")
@@ -50,7 +62,7 @@ def payload_records(body: Column) -> Column:
     )
 
 
-def has_next_page(body: Column, n_records: Column, page_size: int = PAGE_SIZE) -> Column:
+def has_next_page(v: Column, head: Column, n_records: Column, page_size: int = PAGE_SIZE) -> Column:
     """Whether the API signalled that another page follows this one.
 
     If the body's ``pagination`` object has the key ``next_page``: true exactly
@@ -58,8 +70,7 @@ def has_next_page(body: Column, n_records: Column, page_size: int = PAGE_SIZE) -
     ``total_pages``: current < total. Else: the page is full (``page_size``
     records or more).
     """
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & (F.substring(F.ltrim(body), 1, 1) == "{")
+    is_object = v.isNotNull() & (head == "{")
     next_page = F.try_variant_get(v, "$.pagination.next_page", "variant")
     current = F.try_variant_get(v, "$.pagination.current_page", "double")
     total = F.try_variant_get(v, "$.pagination.total_pages", "double")
@@ -72,23 +83,21 @@ def has_next_page(body: Column, n_records: Column, page_size: int = PAGE_SIZE) -
 
 def page_records(pages: DataFrame) -> DataFrame:
     """(dataset, run_id, page, pos, rec): one row per record of each distinct page."""
-    return distinct_pages(pages).select(
-        *PAGE_KEY, F.posexplode(payload_records(F.col("body"))).alias("pos", "rec")
+    return _parsed(pages, PAGE_KEY).select(
+        *PAGE_KEY, F.posexplode(payload_records(F.col("v"), F.col("head"))).alias("pos", "rec")
     )
 
 
 def page_flags(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """(dataset, run_id, page, n_records, has_next, valid) per distinct page."""
-    with_records = distinct_pages(pages).select(
-        *PAGE_KEY,
-        "body",
-        F.size(payload_records(F.col("body"))).cast("int").alias("n_records"),
-    )
-    return with_records.select(
+    parsed = _parsed(pages, PAGE_KEY)
+    n_records = F.size(payload_records(F.col("v"), F.col("head"))).cast("int")
+    counted = parsed.select(*PAGE_KEY, "v", "head", n_records.alias("n_records"))
+    return counted.select(
         *PAGE_KEY,
         "n_records",
-        has_next_page(F.col("body"), F.col("n_records"), page_size).alias("has_next"),
-        F.try_parse_json("body").isNotNull().alias("valid"),
+        has_next_page(F.col("v"), F.col("head"), F.col("n_records"), page_size).alias("has_next"),
+        F.col("v").isNotNull().alias("valid"),
     )
 
 
