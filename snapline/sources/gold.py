@@ -2,8 +2,9 @@
 
 A table is first written beside its target, checked there (key never NULL,
 key never repeated), and only then moved into place, replacing the previous
-table in full. A failed check raises and leaves the published table as it
-was, so readers never see unchecked data.
+table in full; the replaced version is moved to ``<gold_root>/_previous/``.
+A failed check raises and leaves the published table as it was, so readers
+never see unchecked data.
 """
 
 from __future__ import annotations
@@ -63,7 +64,12 @@ def publish(
         )
     fs, target_path = _fs(spark, target)
     if fs.exists(target_path):
-        fs.delete(target_path, True)
+        # The replaced version is kept beside the table, not deleted.
+        previous = f"{gold_root.rstrip('/')}/_previous/{table}-{uuid.uuid4().hex[:12]}"
+        _, previous_path = _fs(spark, previous)
+        fs.mkdirs(previous_path.getParent())
+        if not fs.rename(target_path, previous_path):
+            raise OSError(f"could not move {target} aside to {previous}")
     fs.mkdirs(target_path.getParent())
     if not fs.rename(staging_path, target_path):
         raise OSError(f"could not move {staging} to {target}")
