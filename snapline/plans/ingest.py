@@ -62,8 +62,16 @@ def planned_fetches(runs: DataFrame, registry: DataFrame, cadence: str | None =
 def fetch_outcomes(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per planned fetch: status ('landed', 'no_pages', 'bad_page'), pages walked,
     records kept, and the number of failed fetches on every row."""
+    return _outcomes(_walked(pages, fetches), fetches)
+
+
+def _walked(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Flags of the pages each planned fetch walks (one row per page)."""
     flags = page_flags(pages).join(fetches.select(*FETCH_KEY, "paginated"), list(FETCH_KEY))
-    walked = walked_pages(flags, F.col("paginated"))
+    return walked_pages(flags, F.col("paginated"))
+
+
+def _outcomes(walked: DataFrame, fetches: DataFrame) -> DataFrame:
     per_fetch = walked.groupBy(*FETCH_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("_pages"),
         F.sum("n_records").cast("long").alias("_records"),
@@ -87,10 +95,11 @@ def fetch_outcomes(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     return out.withColumn("n_failed", F.lit(n_failed).cast("long"))
 
 
-def landed_envelopes(pages: DataFrame, fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
+def landed_envelopes(pages: DataFrame, fetches: DataFrame, outcomes: DataFrame,
+                     walked: DataFrame | None = None) -> DataFrame:
     """Envelopes of the fetches that landed, with their UTC fetch date ``dt``."""
-    flags = page_flags(pages).join(fetches.select(*FETCH_KEY, "paginated"), list(FETCH_KEY))
-    records = assembled_records(pages, walked_pages(flags, F.col("paginated")))
+    walked = _walked(pages, fetches) if walked is None else walked
+    records = assembled_records(pages, walked)
     ok = outcomes.where(F.col("status") == "landed").select(*FETCH_KEY)
     envelopes = envelopes_for(fetches.join(ok, list(FETCH_KEY), "left_semi"), records)
     return envelopes.withColumn("dt", utc_fetch_date(F.col("fetched_at")))
@@ -110,20 +119,27 @@ def land(
     ``raise_on_failure`` the run then ends with :class:`IngestFailed`.
     """
     spark = pages.sparkSession
-    fetches = planned_fetches(runs, registry, cadence)
-    outcomes = fetch_outcomes(pages, fetches)
-    n_failed = int(outcomes.select("n_failed").first()[0]) if outcomes.first() else 0
-    envelopes = landed_envelopes(pages, fetches, outcomes)
-    datasets = [r["dataset"] for r in fetches.select("dataset").distinct().collect()]
-    landed = None
-    for name in sorted(datasets):
-        target = append_bronze(envelopes.where(F.col("dataset") == name), bronze_root, name)
-        part = (
-            read_bronze_json(spark, target).select(F.lit(name).alias("dataset"), "*")
-            if _has_files(spark, target)
-            else spark.createDataFrame([], f"dataset STRING, {ENVELOPE_SCHEMA}")
-        )
-        landed = part if landed is None else landed.unionByName(part)
+    fetches = planned_fetches(runs, registry, cadence).persist()
+    # One row per page, reused by the outcomes and every dataset's write.
+    walked = _walked(pages, fetches).persist()
+    outcomes = _outcomes(walked, fetches).persist()
+    envelopes = landed_envelopes(pages, fetches, outcomes, walked).persist()
+    try:
+        n_failed = outcomes.select("n_failed").first()
+        n_failed = int(n_failed[0]) if n_failed else 0
+        datasets = [r["dataset"] for r in fetches.select("dataset").distinct().collect()]
+        landed = None
+        for name in sorted(datasets):
+            target = append_bronze(envelopes.where(F.col("dataset") == name), bronze_root, name)
+            part = (
+                read_bronze_json(spark, target).select(F.lit(name).alias("dataset"), "*")
+                if _has_files(spark, target)
+                else spark.createDataFrame([], f"dataset STRING, {ENVELOPE_SCHEMA}")
+            )
+            landed = part if landed is None else landed.unionByName(part)
+    finally:
+        for df in (envelopes, outcomes, walked, fetches):
+            df.unpersist()
     if landed is None:
         landed = spark.createDataFrame([], f"dataset STRING, {ENVELOPE_SCHEMA}")
     if n_failed:
