@@ -30,6 +30,7 @@ from snapline.plans import (
     history,
     incremental,
     ingest,
+    pipeline,
     reports,
     risk,
     views,
@@ -209,10 +210,7 @@ def alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alert job: prove the fact is readable, evaluate the rules, pack the digest."""
-    gold = gold_root(spark, root)
-    read_gold(spark, gold, FACT_TABLE).agg(F.count(F.lit(1))).first()
-    messages = alert_plans.alert_messages(read_gold(spark, gold, LATEST_TABLE), DEFAULT_ALERTS)
-    return alert_plans.alert_digest(messages, DEFAULT_ALERTS)
+    return pipeline.alerts_from_gold(spark, gold_root(spark, root), DEFAULT_ALERTS)
 
 
 # --- bronze diagnostics --------------------------------------------------

@@ -118,3 +118,30 @@ def test_yield_trap_hits_follow_the_rule(spark, sf):
         assert h.message.startswith(f"**SN{h.netuid}** (")
     yields = [h.issuance_yield for h in hits]
     assert yields == sorted(yields, reverse=True)
+
+
+def test_pages_to_bronze_to_gold_to_alerts(spark, tmp_path):
+    from snapline.plans import ingest, pipeline
+
+    root = data_dir("sf0.001")
+    bronze = str(tmp_path / "bronze")
+    # Earlier landings, then today's fetches landed from their response pages.
+    for name in DATASETS:
+        append_bronze(read_envelopes(spark, root, name), bronze, name)
+    landing = ingest.land(
+        spark.read.parquet(f"{root}/api_pages.parquet"),
+        spark.read.parquet(f"{root}/fetch_runs.parquet"),
+        spark.read.parquet(f"{root}/endpoint_registry.parquet"),
+        bronze,
+    )
+    assert landing.envelopes.count() > 0
+    gold = str(tmp_path / "gold")
+    report = {r.table_name: r for r in pipeline.refresh_from_bronze(spark, bronze, gold).collect()}
+    assert report["fct_subnet_daily"].n_rows > 0 and report["dim_subnet_latest"].n_dup_keys == 0
+    expected = jobs.staged(spark, root, "pools").count()
+    landed_pools = pipeline.bronze_records(spark, bronze, "pools")
+    assert staging.stage_pool_snapshots(landed_pools).count() > expected
+    chunks = pipeline.alerts_from_gold(spark, gold).collect()
+    assert all(c.content for c in chunks)
+    with pytest.raises(Exception):
+        pipeline.alerts_from_gold(spark, str(tmp_path / "missing")).collect()
