@@ -54,10 +54,12 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.refresh_from_bronze(spark, args.bronze, args.gold).show(truncate=False)
         return 0
     if args.command == "alerts":
-        chunks = pipeline.alerts_from_gold(spark, args.gold).orderBy("chunk_no").collect()
-        for chunk in chunks:
+        delivered = 0
+        # Each chunk is one message, delivered in chunk order.
+        for chunk in pipeline.alerts_from_gold(spark, args.gold).orderBy("chunk_no").toLocalIterator():
             print(chunk["content"])
-        if not chunks:
+            delivered += 1
+        if not delivered:
             print("No alerts today.")
         return 0
     result = getattr(jobs, args.name)(spark, args.tables)

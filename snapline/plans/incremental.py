@@ -103,10 +103,12 @@ class FactStore:
     def silver_path(self, dataset: str) -> str:
         return f"{self.path}/silver/{dataset}"
 
-    def applied(self) -> set[str]:
+    def is_applied(self, batch: str) -> bool:
+        """Whether ``batch`` is in the log (a lookup, not a scan into the driver)."""
         if not _exists(self.spark, self.log_path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.log_path).select("batch").collect()}
+            return False
+        log = self.spark.read.parquet(self.log_path)
+        return log.where(F.col("batch") == F.lit(batch)).limit(1).count() > 0
 
     def read_fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
@@ -116,7 +118,7 @@ class FactStore:
 
         ``records`` maps dataset names to exploded records (``rec``, ``fetched_at``).
         """
-        if batch in self.applied():
+        if self.is_applied(batch):
             return False
         touched = None
         for dataset, recs in records.items():
