@@ -45,14 +45,14 @@ from snapline.sources import pages
 from snapline.sources.envelopes import (
     DATASETS,
     append_bronze,
-    read_bronze_json,
     explode_records,
+    read_bronze_json,
     read_envelopes,
     records_of,
     table_path,
 )
-from snapline.streaming import daily_fact, flow_sums, pool_latest
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
+from snapline.streaming import daily_fact, flow_sums, pool_latest
 
 # Dashboard "today": the last day of the landed span.
 DASHBOARD_TODAY = dt.date(2025, 12, 31)
