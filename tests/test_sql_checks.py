@@ -47,6 +47,7 @@ CASES = [
     ("record_field_inventory", jobs.record_field_inventory, bronze.FIELD_INVENTORY_SQL),
     ("quarantine_unkeyed_records", jobs.quarantine_unkeyed_records, bronze.QUARANTINE_SQL),
     ("late_record_profile", jobs.late_record_profile, bronze.LATE_PROFILE_SQL),
+    ("staging_null_profile", jobs.staging_null_profile, bronze.NULL_PROFILE_SQL),
     ("repeated_record_report", jobs.repeated_record_report, bronze.REPEATED_RECORDS_SQL),
     ("calendar_day_returns", jobs.calendar_day_returns, corrections.CALENDAR_RETURNS_SQL),
     ("subnet_daily_point_in_time", jobs.subnet_daily_point_in_time, corrections.POINT_IN_TIME_SQL),
