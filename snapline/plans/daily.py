@@ -179,23 +179,35 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({STAGE_SUBNETS_SQL})) WHERE rn = 1"""
 
 SUBNET_DAILY_SQL = f"""
-WITH p AS ({POOL_LAST_SNAPSHOT_PER_DAY_SQL}),
-f AS ({FLOW_DAILY_SUMS_SQL}),
-s AS ({LATEST_METADATA_SQL}),
-j AS (
-  SELECT p.netuid, p.snapshot_date AS as_of_date, s.subnet_name, s.owner_coldkey,
-    s.emission_share, s.emission_enabled, p.alpha_price_tao, p.root_prop, p.fear_greed,
-    p.tao_reserve, p.alpha_reserve, p.market_cap_tao, p.volume_tao,
-    f.net_flow_tao, f.inflow_tao, f.outflow_tao
-  FROM p LEFT JOIN f ON f.netuid = p.netuid AND f.flow_date = p.snapshot_date
-  LEFT JOIN s ON s.netuid = p.netuid)
-SELECT *,
-  alpha_price_tao / nullif(lag(alpha_price_tao, 7) OVER w, 0) - 1 AS price_7d_pct,
-  alpha_price_tao / nullif(lag(alpha_price_tao, 30) OVER w, 0) - 1 AS price_30d_pct,
-  (net_flow_tao - avg(net_flow_tao) OVER wt) / nullif(stddev_samp(net_flow_tao) OVER wt, 0)
-    AS flow_zscore,
-  net_flow_tao / nullif(14400 * alpha_price_tao, 0) AS absorption_ratio,
-  emission_share - lag(emission_share, 7) OVER w AS emission_share_7d_delta
-FROM j
-WINDOW w AS (PARTITION BY netuid ORDER BY as_of_date),
-  wt AS (PARTITION BY netuid ORDER BY as_of_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)"""
+WITH pool_day AS ({POOL_LAST_SNAPSHOT_PER_DAY_SQL}),
+flow_day AS ({FLOW_DAILY_SUMS_SQL}),
+meta AS ({LATEST_METADATA_SQL}),
+base AS (
+  SELECT pool_day.netuid, pool_day.snapshot_date AS as_of_date, meta.subnet_name,
+    meta.owner_coldkey, meta.emission_share, meta.emission_enabled, pool_day.alpha_price_tao,
+    pool_day.root_prop, pool_day.fear_greed, pool_day.tao_reserve, pool_day.alpha_reserve,
+    pool_day.market_cap_tao, pool_day.volume_tao, flow_day.net_flow_tao, flow_day.inflow_tao,
+    flow_day.outflow_tao,
+    row_number() OVER (PARTITION BY pool_day.netuid ORDER BY pool_day.snapshot_date) AS k
+  FROM pool_day
+  LEFT JOIN flow_day
+    ON (flow_day.netuid, flow_day.flow_date) = (pool_day.netuid, pool_day.snapshot_date)
+  LEFT JOIN meta ON meta.netuid = pool_day.netuid),
+prior_flows AS (
+  SELECT cur.netuid, cur.k, avg(prev.net_flow_tao) AS mu, stddev_samp(prev.net_flow_tao) AS sd
+  FROM base cur JOIN base prev
+    ON prev.netuid = cur.netuid AND prev.k BETWEEN cur.k - 30 AND cur.k - 1
+  GROUP BY cur.netuid, cur.k)
+SELECT b.* EXCLUDE (k),
+  CASE WHEN b7.alpha_price_tao <> 0 THEN b.alpha_price_tao / b7.alpha_price_tao - 1 END
+    AS price_7d_pct,
+  CASE WHEN b30.alpha_price_tao <> 0 THEN b.alpha_price_tao / b30.alpha_price_tao - 1 END
+    AS price_30d_pct,
+  CASE WHEN t.sd <> 0 THEN (b.net_flow_tao - t.mu) / t.sd END AS flow_zscore,
+  CASE WHEN b.alpha_price_tao <> 0 THEN b.net_flow_tao / (14400.0 * b.alpha_price_tao) END
+    AS absorption_ratio,
+  b.emission_share - b7.emission_share AS emission_share_7d_delta
+FROM base b
+LEFT JOIN base b7 ON b7.netuid = b.netuid AND b7.k = b.k - 7
+LEFT JOIN base b30 ON b30.netuid = b.netuid AND b30.k = b.k - 30
+LEFT JOIN prior_flows t ON t.netuid = b.netuid AND t.k = b.k"""

@@ -36,8 +36,16 @@ def build_latest(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
 
 # Independent SQL check (DuckDB) over the envelope tables; tests compare with it.
 SUBNET_LATEST_SQL = f"""
-SELECT * EXCLUDE (rn),
-  CAST(rank() OVER (ORDER BY alpha_price_tao ASC NULLS LAST) AS BIGINT) AS dereg_risk_rank,
-  CAST(count(*) OVER () AS BIGINT) AS active_subnets
-FROM (SELECT *, row_number() OVER (PARTITION BY netuid ORDER BY as_of_date DESC) AS rn
-      FROM ({SUBNET_DAILY_SQL})) WHERE rn = 1"""
+WITH fact AS ({SUBNET_DAILY_SQL}),
+newest AS (
+  SELECT fact.* FROM fact
+  JOIN (SELECT netuid, max(as_of_date) AS as_of_date FROM fact GROUP BY netuid) m
+    USING (netuid, as_of_date)),
+priced AS (SELECT count(alpha_price_tao) AS n_priced, count(*) AS n_all FROM newest)
+SELECT newest.*,
+  CAST(CASE WHEN newest.alpha_price_tao IS NULL THEN 1 + priced.n_priced
+       ELSE 1 + (SELECT count(*) FROM newest other
+                 WHERE other.alpha_price_tao < newest.alpha_price_tao) END AS BIGINT)
+    AS dereg_risk_rank,
+  CAST(priced.n_all AS BIGINT) AS active_subnets
+FROM newest, priced"""
