@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from snapline import jobs
-from snapline.plans import ingest, pipeline
+from snapline.plans import ingest, stages
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -51,12 +51,12 @@ def main(argv: list[str] | None = None) -> int:
         landing.envelopes.select("dataset", "run_id", "row_count", "dt").show(truncate=False)
         return 1 if landing.n_failed else 0
     if args.command == "refresh":
-        pipeline.refresh_from_bronze(spark, args.bronze, args.gold).show(truncate=False)
+        stages.refresh_from_bronze(spark, args.bronze, args.gold).show(truncate=False)
         return 0
     if args.command == "alerts":
         delivered = 0
         # Each chunk is one message, delivered in chunk order.
-        for chunk in pipeline.alerts_from_gold(spark, args.gold).orderBy("chunk_no").toLocalIterator():
+        for chunk in stages.alerts_from_gold(spark, args.gold).orderBy("chunk_no").toLocalIterator():
             print(chunk["content"])
             delivered += 1
         if not delivered:

@@ -30,9 +30,9 @@ from snapline.plans import (
     history,
     incremental,
     ingest,
-    pipeline,
     reports,
     risk,
+    stages,
     views,
 )
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
@@ -210,7 +210,7 @@ def alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alert job: prove the fact is readable, evaluate the rules, pack the digest."""
-    return pipeline.alerts_from_gold(spark, gold_root(spark, root), DEFAULT_ALERTS)
+    return stages.alerts_from_gold(spark, gold_root(spark, root), DEFAULT_ALERTS)
 
 
 # --- bronze diagnostics --------------------------------------------------

@@ -1,4 +1,4 @@
-"""Whole-pipeline properties: round trips through storage, the odd tables, the model."""
+"""End-to-end properties: round trips through storage, the odd tables, the scheduled stages, the model."""
 
 from __future__ import annotations
 
@@ -121,7 +121,7 @@ def test_yield_trap_hits_follow_the_rule(spark, sf):
 
 
 def test_pages_to_bronze_to_gold_to_alerts(spark, tmp_path):
-    from snapline.plans import ingest, pipeline
+    from snapline.plans import ingest, stages
 
     root = data_dir("sf0.001")
     bronze = str(tmp_path / "bronze")
@@ -136,12 +136,12 @@ def test_pages_to_bronze_to_gold_to_alerts(spark, tmp_path):
     )
     assert landing.envelopes.count() > 0
     gold = str(tmp_path / "gold")
-    report = {r.table_name: r for r in pipeline.refresh_from_bronze(spark, bronze, gold).collect()}
+    report = {r.table_name: r for r in stages.refresh_from_bronze(spark, bronze, gold).collect()}
     assert report["fct_subnet_daily"].n_rows > 0 and report["dim_subnet_latest"].n_dup_keys == 0
     expected = jobs.staged(spark, root, "pools").count()
-    landed_pools = pipeline.bronze_records(spark, bronze, "pools")
+    landed_pools = stages.bronze_records(spark, bronze, "pools")
     assert staging.stage_pool_snapshots(landed_pools).count() > expected
-    chunks = pipeline.alerts_from_gold(spark, gold).collect()
+    chunks = stages.alerts_from_gold(spark, gold).collect()
     assert all(c.content for c in chunks)
     with pytest.raises(Exception):
-        pipeline.alerts_from_gold(spark, str(tmp_path / "missing")).collect()
+        stages.alerts_from_gold(spark, str(tmp_path / "missing")).collect()
