@@ -137,7 +137,7 @@ def pack_lines(
         return spark.createDataFrame([], "chunk_no int, content string")
     if n <= fold_limit:
         return _fold_in_jvm(lines, order, text, cap, header)
-    numbered = with_positions(lines, order, "_seq", small_limit, known_count=n)
+    numbered = with_positions(lines, order, "_seq", small_limit, known_count=n, kind="bigint")
     numbered = cut_lineage(
         numbered.select(
             F.col("_seq").cast("long").alias("seq"),

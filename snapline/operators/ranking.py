@@ -38,11 +38,16 @@ def with_positions(
     name: str = "position",
     small_limit: int = SMALL_LIMIT,
     known_count: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add a 1-based position column following ``order`` (make it total for stable output)."""
+    """Add a 1-based position column following ``order`` (make it total for stable output).
+
+    ``kind`` is the position's type: ``int`` for report positions, ``bigint``
+    where positions may pass 2**31 (ranks over the whole fact).
+    """
     n = df.count() if known_count is None else known_count
     if n <= small_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
     numbered = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -52,7 +57,7 @@ def with_positions(
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return (
         numbered.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, (F.col("_off") + local + F.lit(1)).cast("int"))
+        .withColumn(name, (F.col("_off") + local + F.lit(1)).cast(kind))
         .drop("_mid", "_part", "_off")
     )
 
@@ -82,7 +87,9 @@ def rank_ascending(
             )
         return out
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc_nulls_last()]
-    pos = with_positions(df.select(*group, value), order, "_pos", small_limit, known_count=n)
+    pos = with_positions(
+        df.select(*group, value), order, "_pos", small_limit, known_count=n, kind="bigint"
+    )
     keys = [*group, value]
     ranks = pos.groupBy(*keys).agg(F.min("_pos").alias("_first"))
     if group:
