@@ -44,6 +44,7 @@ from snapline.session import new_run_dir
 from snapline.sources import pages
 from snapline.sources.envelopes import (
     DATASETS,
+    ENVELOPE_TABLES,
     append_bronze,
     explode_records,
     read_bronze_json,
@@ -409,7 +410,9 @@ UPSERT_COLUMNS = (
 def upsert_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     """A stored fact built from envelopes landed through the cutoff, then merged with
     the envelopes landed after it (only touched entities are recomputed)."""
-    store = incremental.FactStore(spark, new_run_dir(spark, "fact-store"))
+    store = incremental.FactStore(
+        spark, new_run_dir(spark, "fact-store"), buckets=incremental.buckets_for(_landed_records(spark, root))
+    )
     for batch, landed in (
         (f"through-{UPSERT_CUTOFF}", F.col("dt") <= F.lit(UPSERT_CUTOFF)),
         (f"after-{UPSERT_CUTOFF}", F.col("dt") > F.lit(UPSERT_CUTOFF)),
@@ -422,6 +425,15 @@ def upsert_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     return store.read_fact().select(*UPSERT_COLUMNS)
 
 
+def _landed_records(spark: SparkSession, root: str) -> int:
+    """Records landed so far, summed from the envelopes' row counts (one column read)."""
+    total = 0
+    for name in DATASETS:
+        path = table_path(root, ENVELOPE_TABLES[name])
+        total += spark.read.parquet(path).agg(F.sum("row_count")).first()[0] or 0
+    return int(total)
+
+
 def stream_flow_daily_sums(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-flow-sums")
     return flow_sums.run(spark, root, f"{run}/table", f"{run}/checkpoint")
@@ -429,12 +441,16 @@ def stream_flow_daily_sums(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_pool_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-pool-latest")
-    return pool_latest.run(spark, root, f"{run}/table", f"{run}/checkpoint")
+    buckets = incremental.buckets_for(_landed_records(spark, root) // 100)
+    return pool_latest.run(spark, root, f"{run}/table", f"{run}/checkpoint", buckets=buckets)
 
 
 def stream_subnet_daily_incremental(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-daily")
-    fact_rows = daily_fact.run(spark, root, f"{run}/store", f"{run}/checkpoint")
+    fact_rows = daily_fact.run(
+        spark, root, f"{run}/store", f"{run}/checkpoint",
+        buckets=incremental.buckets_for(_landed_records(spark, root)),
+    )
     return fact_rows.select(
         "netuid", "as_of_date", "alpha_price_tao", "net_flow_tao", "emission_share",
         "price_7d_pct", "price_30d_pct", "flow_zscore", "absorption_ratio",

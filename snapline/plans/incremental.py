@@ -32,6 +32,20 @@ from snapline.plans.staging import STAGERS
 from snapline.session import cut_lineage
 
 DEFAULT_BUCKETS = 32
+# Staged rows aimed at per bucket when sizing a store from its input.
+ROWS_PER_BUCKET = 250_000
+
+
+def buckets_for(expected_rows: int, lowest: int = 8, highest: int = 4096) -> int:
+    """A power-of-two bucket count giving about ``ROWS_PER_BUCKET`` rows per bucket.
+
+    Fixed for the life of a store: choose it from the landed history when the
+    store is created.
+    """
+    buckets = lowest
+    while buckets < highest and buckets * ROWS_PER_BUCKET < expected_rows:
+        buckets *= 2
+    return buckets
 
 
 def entity_bucket(netuid: Column, buckets: int) -> Column:

@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.plans.incremental import FactStore
+from snapline.plans.incremental import DEFAULT_BUCKETS, FactStore
 from snapline.sources.envelopes import DATASETS, explode_records
 from snapline.streaming.sources import envelope_stream
 
 
 def run(spark: SparkSession, source_root: str, store_path: str, checkpoint: str,
-        max_files_per_trigger: int | None = None, table_folders: bool = False) -> DataFrame:
-    """Process all newly landed envelopes of the three datasets; return the stored fact."""
-    store = FactStore(spark, store_path)
+        max_files_per_trigger: int | None = None, table_folders: bool = False,
+        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Process all newly landed envelopes of the three datasets; return the stored fact.
+
+    ``buckets`` must stay the same across restarts of one store.
+    """
+    store = FactStore(spark, store_path, buckets=buckets)
     streams = None
     for name in DATASETS:
         part = envelope_stream(spark, source_root, name, max_files_per_trigger, table_folders).withColumn(
