@@ -17,6 +17,11 @@ entities are recomputed whole; untouched entities' rows stay as stored.
 A batch is identified by an id. Re-applying an id already in the log does
 nothing, and a batch interrupted midway rewrites the same partitions when
 rerun, so a restart never applies data twice.
+
+Silver gains one file per bucket per batch. A long-running stream with small
+batches should keep its store in a table format with file compaction, or
+trigger less often; the bucket count is chosen once per store
+(:func:`buckets_for`).
 """
 
 from __future__ import annotations
