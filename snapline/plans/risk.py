@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,30 +26,51 @@ def approx_price_rank(latest: DataFrame, probes: int = 1000) -> DataFrame:
     )
 
 
-def ema_price(fact: DataFrame, span: int = EMA_SPAN) -> DataFrame:
+def ema_price(fact: DataFrame, span: int = EMA_SPAN, epoch_rows: int | None = None) -> DataFrame:
     """Exponentially weighted mean price per entity and day (weights decay by row).
 
-    With ``alpha = 2 / (span + 1)``, the mean on row t weighs the price of row
-    i <= t by ``(1 - alpha) ** (t - i)``; NULL prices are skipped. Computed as a
-    ratio of two running sums over the entity's rows in date order, so it stays
-    in the JVM. Weights are taken relative to the entity's first row and stay
-    finite for about 10,000 rows per entity at the default span.
+    With ``a = 1 - 2 / (span + 1)``, the mean on row t weighs the price of row
+    i <= t by ``a ** (t - i)``; NULL prices are skipped.
+
+    Computed with running sums in the JVM. Rows are cut into epochs of
+    ``epoch_rows`` rows per entity, chosen so weights inside an epoch stay
+    within double range. Row t in epoch e sums its epoch's rows up to t (weights
+    relative to the epoch start) plus one correction from epoch e - 1 (weights
+    relative to the end of that epoch). Older epochs weigh less than
+    ``a ** epoch_rows`` (below double precision) and are left out, so the result
+    equals the full recursion for any history length.
     """
-    alpha = 2.0 / (span + 1)
+    decay = 1.0 - 2.0 / (span + 1)
+    if epoch_rows is None:
+        epoch_rows = max(1, int(300 / -math.log(decay)))
     w = Window.partitionBy("netuid").orderBy("as_of_date")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    idx = (F.row_number().over(w) - F.lit(1)).cast("double")
-    rows = fact.select("netuid", "as_of_date", "alpha_price_tao", idx.alias("_i"))
-    weight = F.when(
-        F.col("alpha_price_tao").isNotNull(), F.pow(F.lit(1.0 - alpha), -F.col("_i"))
+    k = F.row_number().over(w) - F.lit(1)
+    rows = fact.select(
+        "netuid", "as_of_date", "alpha_price_tao",
+        F.floor(k / F.lit(epoch_rows)).alias("_epoch"),
+        (k % F.lit(epoch_rows)).alias("_j"),
+    )
+    priced = F.col("alpha_price_tao").isNotNull()
+    # Weights relative to the epoch start (running part) and to the epoch end (carried part).
+    w_run = F.when(priced, F.pow(F.lit(decay), -F.col("_j")))
+    w_carry = F.when(priced, F.pow(F.lit(decay), F.lit(epoch_rows) - F.col("_j")))
+    carry = rows.groupBy("netuid", "_epoch").agg(
+        F.sum(w_carry * F.col("alpha_price_tao")).alias("_cn"), F.sum(w_carry).alias("_cd")
+    ).select("netuid", (F.col("_epoch") + F.lit(1)).alias("_epoch"), "_cn", "_cd")
+    upto = Window.partitionBy("netuid", "_epoch").orderBy("_j").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = rows.select(
+        "netuid", "as_of_date", "alpha_price_tao", "_epoch",
+        F.sum(w_run * F.col("alpha_price_tao")).over(upto).alias("_rn"),
+        F.sum(w_run).over(upto).alias("_rd"),
     )
-    return rows.select(
-        "netuid",
-        "as_of_date",
-        "alpha_price_tao",
-        F.try_divide(
-            F.sum(weight * F.col("alpha_price_tao")).over(upto), F.sum(weight).over(upto)
-        ).alias("ema_price_tao"),
+    joined = running.join(carry, ["netuid", "_epoch"], "left")
+    numerator = F.coalesce("_rn", F.lit(0.0)) + F.coalesce("_cn", F.lit(0.0))
+    denominator = F.coalesce("_rd", F.lit(0.0)) + F.coalesce("_cd", F.lit(0.0))
+    return joined.select(
+        "netuid", "as_of_date", "alpha_price_tao",
+        F.try_divide(numerator, F.when(denominator > 0, denominator)).alias("ema_price_tao"),
     )
 
 

@@ -177,3 +177,16 @@ def test_publish_refuses_repeated_keys(spark, tmp_path):
     with pytest.raises(DataQualityError):
         publish(bad, root, "t", ["netuid"])
     assert sorted(tuple(r) for r in read_gold(spark, root, "t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_ema_over_long_histories_matches_pandas(spark):
+    rng = random.Random(4)
+    days = 3000
+    rows = [(7, dt.date(2000, 1, 1) + dt.timedelta(days=d), None if rng.random() < 0.1 else rng.random())
+            for d in range(days)]
+    fact = spark.createDataFrame(rows, "netuid int, as_of_date date, alpha_price_tao double")
+    # Small epochs exercise the carried correction between epochs.
+    got = [r.ema_price_tao for r in risk.ema_price(fact, 30, epoch_rows=450).orderBy("as_of_date").collect()]
+    expected = pd.Series([r[2] for r in rows], dtype=float).ewm(span=30, adjust=True).mean()
+    for g, e in zip(got, expected):
+        assert (g is None and np.isnan(e)) or math.isclose(g, e, rel_tol=1e-9)
