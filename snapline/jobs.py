@@ -183,6 +183,11 @@ def market_kpis_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.market_kpis_history(fact(spark, root))
 
 
+def market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: concentration of market cap and emission share, and breadth of flows."""
+    return reports.market_concentration(fact(spark, root))
+
+
 def stale_entities(spark: SparkSession, root: str) -> DataFrame:
     return reports.stale_entities(fact(spark, root), latest(spark, root))
 

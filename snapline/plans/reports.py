@@ -56,6 +56,26 @@ def screener(latest: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
     return with_positions(rows, order, "position", small_limit).select(*SCREENER_COLUMNS)
 
 
+def market_concentration(fact: DataFrame) -> DataFrame:
+    """Per day: how concentrated market value is and how broad flows are.
+
+    (as_of_date, subnets, mcap_hhi, share_hhi, n_inflow, n_outflow).
+    ``mcap_hhi`` is the Herfindahl index of market-cap shares (sum of squared
+    shares, 1/n when equal, 1 when one entity holds everything), written as
+    ``sum(cap^2) / sum(cap)^2`` so it is one partial aggregate with no per-day
+    sort; ``share_hhi`` is the same over emission shares. NULL values are
+    skipped; an index is NULL when its total is 0 or NULL.
+    """
+    cap, share = F.col("market_cap_tao"), F.col("emission_share")
+    return fact.groupBy("as_of_date").agg(
+        F.count(F.lit(1)).alias("subnets"),
+        F.try_divide(F.sum(cap * cap), F.pow(F.sum(cap), 2)).alias("mcap_hhi"),
+        F.try_divide(F.sum(share * share), F.pow(F.sum(share), 2)).alias("share_hhi"),
+        F.count_if(F.col("net_flow_tao") > 0).cast("long").alias("n_inflow"),
+        F.count_if(F.col("net_flow_tao") < 0).cast("long").alias("n_outflow"),
+    )
+
+
 def top_k(df: DataFrame, order, k: int) -> DataFrame:
     """First ``k`` rows by ``order`` with a 1-based position (a distributed top-k; k rows move)."""
     top = df.orderBy(*order).limit(k)
@@ -191,3 +211,13 @@ m AS (SELECT max(as_of_date) AS max_date FROM d)
 SELECT l.netuid, l.as_of_date AS last_date, CAST(m.max_date - l.as_of_date AS INTEGER) AS days_behind,
   l.dereg_risk_rank
 FROM l, m WHERE l.as_of_date < m.max_date"""
+
+MARKET_CONCENTRATION_SQL = f"""
+SELECT as_of_date, CAST(count(*) AS BIGINT) AS subnets,
+  sum(market_cap_tao * market_cap_tao) / nullif(sum(market_cap_tao) * sum(market_cap_tao), 0)
+    AS mcap_hhi,
+  sum(emission_share * emission_share) / nullif(sum(emission_share) * sum(emission_share), 0)
+    AS share_hhi,
+  CAST(sum(CASE WHEN net_flow_tao > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_inflow,
+  CAST(sum(CASE WHEN net_flow_tao < 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_outflow
+FROM ({SUBNET_DAILY_SQL}) GROUP BY as_of_date"""

@@ -37,6 +37,7 @@ CASES = [
     ("subnet_page_latest", jobs.subnet_page_latest, reports.ENTITY_LATEST_SQL),
     ("subnet_page_history", jobs.subnet_page_history, reports.ENTITY_HISTORY_SQL),
     ("stale_entities", jobs.stale_entities, reports.STALE_ENTITIES_SQL),
+    ("market_concentration", jobs.market_concentration, reports.MARKET_CONCENTRATION_SQL),
     ("alert_flow_zscore", jobs.alert_flow_zscore, alerts.FLOW_Z_HITS_SQL),
     ("alert_price_drop", jobs.alert_price_drop, alerts.PRICE_DROP_HITS_SQL),
     ("alert_dereg_risk", jobs.alert_dereg_risk, alerts.DEREG_RISK_HITS_SQL),
