@@ -190,3 +190,12 @@ def test_ema_over_long_histories_matches_pandas(spark):
     expected = pd.Series([r[2] for r in rows], dtype=float).ewm(span=30, adjust=True).mean()
     for g, e in zip(got, expected):
         assert (g is None and np.isnan(e)) or math.isclose(g, e, rel_tol=1e-9)
+
+
+def test_bucket_counts_grow_with_the_landing():
+    from snapline.plans.incremental import ROWS_PER_BUCKET, buckets_for
+
+    assert buckets_for(0) == 8
+    assert buckets_for(100 * ROWS_PER_BUCKET) == 128
+    assert buckets_for(10**15) == 4096
+    assert all(buckets_for(n) & (buckets_for(n) - 1) == 0 for n in (1, 10**6, 10**9))
