@@ -28,14 +28,22 @@ TIMESTAMP_PATTERN = (
 )
 
 
-def record_struct(rec: Column | str, fields: Iterable[str]) -> Column:
+# Field that receives the text of a record that is not valid JSON for an object.
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def record_struct(rec: Column | str, fields: Iterable[str], flag_corrupt: bool = False) -> Column:
     """Parse JSON text once into a struct of the given top-level fields, all as text.
 
     Non-object records (arrays, scalars, JSON null, invalid text) yield a
-    struct of NULLs, so the key check later drops them.
+    struct of NULLs, so the key check later drops them. With ``flag_corrupt``,
+    field ``_corrupt_record`` holds the text of records that are not a valid
+    JSON object (for example truncated text).
     """
-    schema = ", ".join(f"`{name}` STRING" for name in fields)
-    return F.from_json(F.col(rec) if isinstance(rec, str) else rec, schema)
+    names = [*fields, CORRUPT_FIELD] if flag_corrupt else list(fields)
+    schema = ", ".join(f"`{name}` STRING" for name in names)
+    options = {"columnNameOfCorruptRecord": CORRUPT_FIELD} if flag_corrupt else None
+    return F.from_json(F.col(rec) if isinstance(rec, str) else rec, schema, options)
 
 
 def as_double(text: Column) -> Column:
@@ -93,11 +101,14 @@ def all_fields(*groups: Sequence[str]) -> list[str]:
     return list(seen)
 
 
-def parse_records(records, rec: str, fields: Sequence[str], keep: Sequence[str] = ()):
+def parse_records(records, rec: str, fields: Sequence[str], keep: Sequence[str] = (),
+                  flag_corrupt: bool = False):
     """Parse each record's JSON text exactly once into column ``j`` (a struct of texts).
 
     The parse sits inside a generator so that later filters on parsed fields
     cannot be pushed below it and re-parse the text.
     """
-    row = F.struct(*[F.col(c) for c in keep], record_struct(F.col(rec), fields).alias("j"))
+    row = F.struct(
+        *[F.col(c) for c in keep], record_struct(F.col(rec), fields, flag_corrupt).alias("j")
+    )
     return records.select(F.inline(F.array(row)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapline.config import RAO_PER_UNIT
 from snapline.functions.parse import (
+    CORRUPT_FIELD,
     as_boolean,
     as_double,
     as_integer,
@@ -153,10 +154,11 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
     Input needs ``rec``; every other column is passed through.
     """
     keep = [c for c in records.columns if c != "rec"]
-    parsed = parse_records(records, "rec", ("netuid",), keep=(*keep, "rec"))
+    parsed = parse_records(records, "rec", ("netuid",), keep=(*keep, "rec"), flag_corrupt=True)
     netuid = F.col("j.netuid")
+    malformed = F.col("j").isNull() | F.col("j").getField(CORRUPT_FIELD).isNotNull()
     reason = (
-        F.when(~is_json_object(F.col("rec")) | F.col("j").isNull(), F.lit("not_object"))
+        F.when(~is_json_object(F.col("rec")) | malformed, F.lit("not_object"))
         .when(netuid.isNull(), F.lit("missing_netuid"))
         .when(entity_key(netuid).isNull(), F.lit("bad_netuid"))
     )

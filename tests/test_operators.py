@@ -199,3 +199,32 @@ def test_bucket_counts_grow_with_the_landing():
     assert buckets_for(100 * ROWS_PER_BUCKET) == 128
     assert buckets_for(10**15) == 4096
     assert all(buckets_for(n) & (buckets_for(n) - 1) == 0 for n in (1, 10**6, 10**9))
+
+
+def test_quarantine_reasons_on_odd_records(spark):
+    from snapline.plans.staging import stage_pool_snapshots, unkeyed_records
+
+    # Made-up raw records, including deliberately broken ones.
+    recs = [
+        ('{"netuid": 17, "price": "0.5"}', None),
+        ('{"netuid": "17.0", "price": "n/a"}', None),
+        ('{"netuid": 2.5}', None),
+        ("[]", "not_object"),
+        ("null", "not_object"),
+        ('"n/a"', "not_object"),
+        ("0", "not_object"),
+        ('{"netuid": 3', "not_object"),
+        ("{}", "missing_netuid"),
+        ('{"netuid": null}', "missing_netuid"),
+        ('{"price": "1"}', "missing_netuid"),
+        ('{"netuid": ""}', "bad_netuid"),
+        ('{"netuid": "abc"}', "bad_netuid"),
+        ('{"netuid": "SN-x"}', "bad_netuid"),
+    ]
+    df = spark.createDataFrame(
+        [(i, r) for i, (r, _) in enumerate(recs)], "pos int, rec string"
+    ).withColumn("fetched_at", F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz"))
+    got = {r.pos: r.reason for r in unkeyed_records(df).collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(recs) if reason}
+    kept = sorted(r.netuid for r in stage_pool_snapshots(df).collect())
+    assert kept == [3, 17, 17]
