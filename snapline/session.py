@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Folder made for a local session without the setting, by application id.
+_LOCAL_BASES: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring the SparkContext with it."""
@@ -27,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.applicationId in _LOCAL_BASES:
+        return _LOCAL_BASES[sc.applicationId]
     if current is not None:
         # setCheckpointDir() adds a random child folder; its parent is the shared one.
         return current.rstrip("/").rsplit("/", 1)[0]
@@ -35,8 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by all executors "
             "(HDFS, object store or network mount)"
         )
-    base = tempfile.mkdtemp(prefix="snapline-")
-    spark.conf.set(_CHECKPOINT_KEY, base)
+    base = _LOCAL_BASES[sc.applicationId] = tempfile.mkdtemp(prefix="snapline-")
     sc.setCheckpointDir(base)
     return base
 
