@@ -9,6 +9,7 @@ from snapline.llm import (
     chat_snapshots,
     exact_duplicates,
     fingerprints,
+    packing,
     piece_encoding,
     quality_resampling,
     toxicity,
@@ -57,3 +58,8 @@ def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
 def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.documents_with_edits(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, packed into training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
