@@ -12,6 +12,8 @@ from snapline.llm import (
     packing,
     piece_encoding,
     quality_resampling,
+    repeated_passages,
+    shingle_links,
     toxicity,
 )
 
@@ -63,3 +65,13 @@ def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near duplicates."""
+    return shingle_links.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
