@@ -14,6 +14,7 @@ from snapline.llm import (
     quality_resampling,
     repeated_passages,
     shingle_links,
+    text_likelihood,
     toxicity,
 )
 
@@ -75,3 +76,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Long passages that a document shares with an earlier one."""
     return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(5) == 1
+    scored = text_likelihood.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
