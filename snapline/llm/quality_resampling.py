@@ -4,11 +4,14 @@ Two generative models over hashed n-grams are estimated: one from texts known to
 be good, one from all raw texts. The log ratio of their probabilities is a text's
 importance weight. Adding Gumbel noise to the log weights and taking the top k
 samples k documents without replacement in proportion to their weights; k is the
-number of documents that the target explains about as well as the raw model does
-(the sum of the tempered weights, each at most 1). Ordinary documents have log weights
+number of documents that the target can explain (``DOUBT``). Ordinary documents have log weights
 far above those of boilerplate, tables, shouting or repetition, so the noise
 only decides between documents that are equally doubtful.
 
+A long text's log weight is scaled to a fixed number of n-grams. Otherwise a small
+difference between the samples, such as a little more of one language, would add up
+over a long text and outweigh real faults of a short one.
+
 N-grams are runs of four bytes, in letter case, and for each word whether it
 repeats the one before it or the one before that.
 """
@@ -29,7 +32,9 @@ from snapline.llm.word_hashes import WordHasher, text_runs, whole_texts
 BUCKETS = 1 << 16
 GRAM = 4
 TARGET_ROWS = 20_000  # good documents that the target model is estimated from, at most
-TEMPER = 20.0  # log weights are divided by this when counting how many documents to keep
+LENGTH = 100  # longer texts weigh as if they had so many n-grams, so that length alone decides nothing
+DOUBT = -20.0  # a text whose log weight is below this is hardly from the target
+PRIOR = 5.0  # count that both models start from in each bucket
 _REPEAT = BUCKETS  # four more buckets: what a word repeats
 _MIX = np.uint32(0x9E3779B1)
 
@@ -91,7 +96,8 @@ class ImportanceModel:
                 out = np.zeros(len(series))
                 for lo, texts in text_runs(whole_texts(pa.array(series, pa.string(), from_pandas=True))):
                     buckets, owner = ngram_buckets(texts, hasher)
-                    out[lo : lo + len(texts)] = np.bincount(owner, ratios[buckets], minlength=len(texts))
+                    size = np.bincount(owner, minlength=len(texts))
+                    out[lo : lo + len(texts)] = np.bincount(owner, ratios[buckets], len(texts)) * LENGTH / np.maximum(size, LENGTH)
                 yield pd.Series(out)
 
         return weigh(text)
@@ -109,10 +115,9 @@ def fit_importance(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARG
     raw = ngram_counts(docs)
     if not target.any():
         return ImportanceModel(np.zeros(len(raw)))
-    # Raw shares stand in for counts that the target lacks, with the weight of one count per bucket.
-    share = (raw + 1) / (raw + 1).sum()
-    smoothed = (target + len(target) * share) / (target.sum() + len(target))
-    return ImportanceModel(np.log(smoothed / share))
+    # Counts that the raw shares lead to expect; rare n-grams, seen or not, then say little.
+    expected = raw / raw.sum() * target.sum()
+    return ImportanceModel(np.log((target + PRIOR) / (expected + PRIOR)))
 
 
 def gumbel(key: Column, seed: int = 42) -> Column:
@@ -132,7 +137,7 @@ def resample(docs: DataFrame, model: ImportanceModel) -> tuple[DataFrame, Column
     narrow = weighed.select("log_weight", "drawn")
     # One pass for both: how many to take, and where the drawn values lie.
     k, n, grid = narrow.agg(
-        F.sum(F.exp(F.least(F.col("log_weight") / TEMPER, F.lit(0.0)))),
+        F.count_if(F.col("log_weight") >= DOUBT),
         F.count(F.lit(1)),
         F.percentile_approx("drawn", [i / 1000 for i in range(1001)], 10_000),
     ).first()
