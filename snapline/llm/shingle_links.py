@@ -11,12 +11,13 @@ passages which many documents quote hardly ever make a pair.
    share up to there, plus all that could follow, are too few.
 3. Groups are expanded to members, and members' sets are compared in full.
 
-A shingle that more than ``SHORT_RUN`` groups have in their prefixes would give
-all pairs among them. Such a run first gives only the pairs of each group with the
-run's first and the one before it. In the second round, pairs are added
-only between members that are still in different components. Nearly all copies of
-one text are together by then, so few pairs are left, and no link between
-components is missed.
+All pairs of a large family of copies would be too many to compare. So the first
+round compares each group with its two most promising partners only. The second
+round compares every other pair whose members are still in different components.
+Nearly all copies of one text are together by then, so few pairs are left, and
+no link between components is missed. A shingle that more than ``SHORT_RUN`` groups have in
+their prefixes likewise gives only pairs with the run's first group and the one before in the
+first round, and pairs of members that are still apart in the second.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapline.llm.components import connected_components
+from snapline.llm.id_filter import possibly_in
 from snapline.llm.word_hashes import WordHasher, shingle_hashes, text_runs, whole_texts
 from snapline.session import cut_lineage
 
@@ -238,7 +240,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, k: int = WORDS) -> DataFram
             left, right = zip(*links) if links else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(centres, "doc_id")
+    centres = cut_lineage(centres)
+    texts = possibly_in(docs.select("doc_id", "text"), centres.select("doc_id")).join(centres, "doc_id")
     found = texts.mapInArrow(sets, "doc_id long, centres array<struct<a: long, block: long>>, found binary")
     dealt = found.select("doc_id", F.explode("centres").alias("c"), "found").select("c.a", "c.block", "doc_id", "found")
     dealt = dealt.repartition("a", "block").sortWithinPartitions("a", "block", F.col("doc_id") != F.col("a"))
@@ -273,21 +276,21 @@ def near_duplicates(docs: DataFrame, k: int = WORDS) -> DataFrame:
     )
     possible = F.col("shared") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
     pairs = pairs.filter(F.col("partial") & (4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb")) | ~F.col("partial") & (7 * possible >= 3 * (F.col("na") + F.col("nb"))))
-    pairs = cut_lineage(pairs.select("a", "b"))
+    pairs = cut_lineage(pairs.select("a", "b", "shared"))
 
-    # First round: group leaders with each other, and members with their leader.
+    # First round: each group with the two most promising others, and members with their leader.
+    best = pairs.groupBy("b").agg(F.min("a").alias("a"), F.max_by("a", "shared").alias("a2"))
+    best = best.select("a", "b").union(best.select("a2", "b"))
     inside = members.filter("member != gid").select(F.col("gid").alias("a"), F.col("member").alias("b"))
-    links = cut_lineage(similar_pairs(docs, pairs.union(inside), k))
+    links = cut_lineage(similar_pairs(docs, best.union(inside), k))
     components = connected_components(links)
 
-    # Second round: what expanded groups and long runs still leave apart.
+    # Second round: members of joined groups and long runs that are still apart.
     labelled = members.join(components.withColumnRenamed("id", "member"), "member", "left")
     labelled = labelled.select("gid", "member", "n", F.coalesce("component", "member").alias("label"))
-    meeting = pairs.union(members.filter("member != gid").select("gid", "gid").distinct()).toDF("x", "y")
+    meeting = pairs.select("a", "b").union(members.filter("member != gid").select("gid", "gid").distinct()).toDF("x", "y")
     by_pair = F.xxhash64("x", "y")
     sides = meeting.select(by_pair.alias("token"), F.col("x").alias("gid")).union(meeting.select(by_pair, "y"))
-    crowded = members.groupBy("gid").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("gid")
-    sides = sides.join(sides.join(crowded, "gid", "left_semi").select("token").distinct(), "token", "left_semi")
     sides = sides.union(found.filter(F.col("token").isNotNull()).select("token", F.col("a").alias("gid"))).distinct()
     apart = cut_lineage(_apart(sides.join(labelled, "gid")))
     if not apart.isEmpty():
