@@ -36,7 +36,7 @@ from snapline.session import cut_lineage
 
 WORDS = 5
 SHORT_RUN = 24
-FREQUENT_ENTRIES = 1 << 20  # at most so many shingles count as frequent
+FREQUENT_ENTRIES = 1 << 18  # at most so many shingles count as frequent
 _CHUNK = 1 << 22  # shingles counted at a time in a task
 _BLOCK = 256  # members compared with one centre in one task's group
 
@@ -56,9 +56,9 @@ def shingle_sets(texts: pa.Array, hasher: WordHasher, k: int = WORDS) -> Iterato
 
 
 def frequent_shingles(docs: DataFrame, k: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that make up more than a ``FREQUENT_ENTRIES``-th of all, with their counts.
+    """The most frequent shingles, at most ``FREQUENT_ENTRIES``, with their counts.
 
-    Only the order of shingles depends on this table, never a result.
+    A count leaves out parts of the corpus in which a shingle occurs only once. Only the order of shingles depends on this table, never a result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +67,7 @@ def frequent_shingles(docs: DataFrame, k: int = WORDS) -> tuple[np.ndarray, np.n
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             more = n > 1
-            found, n = np.append(found[more].view(np.int64), 0), np.append(n[more], size)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(np.arange(len(n)) == len(n) - 1)], ["h", "n", "total"])
+            return pa.RecordBatch.from_arrays([pa.array(found[more].view(np.int64)), pa.array(n[more])], ["h", "n"])
 
         for batch in batches:
             for _, texts in text_runs(whole_texts(batch["text"])):
@@ -80,15 +79,16 @@ def frequent_shingles(docs: DataFrame, k: int = WORDS) -> tuple[np.ndarray, np.n
                     held, size = [], 0
         yield counted()
 
-    counts = cut_lineage(
-        docs.select("text").mapInArrow(run, "h long, n long, total boolean").groupBy("total", "h").agg(F.sum("n").alias("n"))
-    )
-    total = counts.filter("total").agg(F.sum("n")).first()[0] or 0
-    least = max(2 * SHORT_RUN, total // FREQUENT_ENTRIES)
-    table = counts.filter(~F.col("total") & (F.col("n") > least)).select("h", "n").toPandas()
-    hashes = table["h"].to_numpy(np.int64).view(np.uint64)
+    counts = cut_lineage(docs.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")))
+    # The lowest count at which the table still has at most FREQUENT_ENTRIES entries.
+    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("shingles")).orderBy(F.desc("n")).collect()
+    held = np.cumsum([row.shingles for row in levels])
+    fitting = [row.n for row, size in zip(levels, held) if size <= FREQUENT_ENTRIES]
+    least = min(fitting) if fitting else np.iinfo(np.int64).max
+    table = counts.filter(F.col("n") >= F.lit(int(least))).select("h", "n").toArrow()
+    hashes = table["h"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], table["n"].to_numpy(np.int64)[order]
+    return hashes[order], table["n"].to_numpy()[order]
 
 
 def set_prefixes(docs: DataFrame, k: int = WORDS) -> DataFrame:
