@@ -60,7 +60,19 @@ DASHBOARD_TODAY = dt.date(2025, 12, 31)
 # Entity shown on the entity page: the most frequently polled one.
 PAGE_NETUID = 1
 
-_GOLD_ROOTS: dict[tuple[str, str], str] = {}
+# Gold folder and the state of the landed files it was built from, by application and input folder.
+_GOLD_ROOTS: dict[tuple[str, str], tuple[str, tuple]] = {}
+
+
+def _landed_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever an envelope file is added, replaced or removed."""
+    state = []
+    for table in ENVELOPE_TABLES.values():
+        files = spark.read.parquet(table_path(root, table)).select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f")
+        )
+        state.append(tuple(files.distinct().agg(F.count("f"), F.bit_xor("f")).first()))
+    return tuple(state)
 
 
 def staged(spark: SparkSession, root: str, dataset: str, keep=()) -> DataFrame:
@@ -69,7 +81,7 @@ def staged(spark: SparkSession, root: str, dataset: str, keep=()) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    gold_root = f"{new_run_dir(spark, 'gold')}"
+    gold_root, state = new_run_dir(spark, "gold"), _landed_state(spark, root)
     report = refresh_gold(
         spark,
         records_of(spark, root, "pools"),
@@ -77,16 +89,16 @@ def _refresh(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
         records_of(spark, root, "subnets"),
         gold_root,
     )
-    _GOLD_ROOTS[(spark.sparkContext.applicationId, root)] = gold_root
+    _GOLD_ROOTS[(spark.sparkContext.applicationId, root)] = gold_root, state
     return gold_root, report
 
 
 def gold_root(spark: SparkSession, root: str) -> str:
-    """Folder of the gold tables built from ``root``, building them on first use."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _GOLD_ROOTS:
-        _refresh(spark, root)
-    return _GOLD_ROOTS[key]
+    """Folder of the gold tables of ``root``, built anew when other files have landed since."""
+    built = _GOLD_ROOTS.get((spark.sparkContext.applicationId, root))
+    if built and built[1] == _landed_state(spark, root):
+        return built[0]
+    return _refresh(spark, root)[0]
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
@@ -139,13 +151,13 @@ def refresh_gold_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_subnet_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The published daily fact, read back."""
-    return fact(spark, root)
+    """Build and publish the gold tables, and read the daily fact back."""
+    return read_gold(spark, _refresh(spark, root)[0], FACT_TABLE)
 
 
 def build_subnet_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The published latest table (built from the written fact), read back."""
-    return latest(spark, root)
+    """Build and publish the gold tables, and read the latest table back."""
+    return read_gold(spark, _refresh(spark, root)[0], LATEST_TABLE)
 
 
 def count_exported_fact(spark: SparkSession, root: str) -> DataFrame:

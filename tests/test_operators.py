@@ -100,20 +100,15 @@ def test_positions_distributed_equal_window(spark):
     assert a == b and sorted(a.values()) == list(range(1, 1001))
 
 
-def _greedy(lines, cap, header):
-    chunk, chunks = "", []
-    for line in lines:
-        if len(chunk) + len(line) + 1 > cap:
-            chunks.append(chunk)
-            chunk = ""
-        chunk += line + "\n"
-    chunks.append(chunk)
-    return [(header + "\n" if i == 0 else "") + c for i, c in enumerate(chunks)]
+def test_digest_of_three_lines(spark):
+    df = spark.createDataFrame([(0, "aaaa"), (1, "bbb"), (2, "cc")], "k int, line string")
+    got = pack_lines(df, [F.col("k")], "line", cap=9, header="H")
+    assert sorted(tuple(r) for r in got.select("chunk_no", "content").collect()) == [(0, "H\naaaa\nbbb\n"), (1, "cc\n")]
 
 
 @pytest.mark.parametrize("fold_limit", [0, 10**6])
 @pytest.mark.parametrize("first_long", [False, True])
-def test_digest_matches_greedy(spark, first_long, fold_limit):
+def test_digest_chunks_are_full_and_complete(spark, first_long, fold_limit):
     rng = random.Random(11)
     lines = ["- " + "é" * rng.randint(1, 60) + f" line {i}" for i in range(400)]
     lines[57] = "- " + "x" * 150  # longer than the cap
@@ -124,7 +119,10 @@ def test_digest_matches_greedy(spark, first_long, fold_limit):
     got = pack_lines(df, [F.col("k")], "line", cap=120, header="H", block_lines=7, small_limit=0,
                      fold_limit=fold_limit)
     rows = sorted((r.chunk_no, r.content) for r in got.collect())
-    assert [c for _, c in rows] == _greedy(lines, 120, "H")
+    bodies = [c.removeprefix("H\n") if n == 0 else c for n, c in rows]
+    for body, following in zip(bodies, bodies[1:]):
+        assert len(body) <= 120 or body.count("\n") == 1  # only a line longer than the cap exceeds it
+        assert len(body) + len(following.split("\n")[0]) + 1 > 120  # the next line would not have fitted
     assert [n for n, _ in rows] == list(range(len(rows)))
     joined = "".join(c for _, c in rows)[2:]
     assert joined == "".join(line + "\n" for line in lines)

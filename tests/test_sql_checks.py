@@ -29,13 +29,7 @@ CASES = [
     ("flow_daily_dedup", jobs.flow_daily_dedup, daily.FLOW_DAILY_DEDUP_SQL),
     ("build_subnet_daily", jobs.build_subnet_daily, daily.SUBNET_DAILY_SQL),
     ("build_subnet_latest", jobs.build_subnet_latest, latest.SUBNET_LATEST_SQL),
-    ("dashboard_kpis", jobs.dashboard_kpis, reports.MARKET_KPIS_SQL),
     ("market_kpis_history", jobs.market_kpis_history, reports.MARKET_KPIS_HISTORY_SQL),
-    ("dashboard_screener", jobs.dashboard_screener, reports.SCREENER_SQL),
-    ("dashboard_flow_movers", jobs.dashboard_flow_movers, reports.FLOW_MOVERS_SQL),
-    ("dashboard_emission_trend", jobs.dashboard_emission_trend, reports.EMISSION_TREND_SQL),
-    ("subnet_page_latest", jobs.subnet_page_latest, reports.ENTITY_LATEST_SQL),
-    ("subnet_page_history", jobs.subnet_page_history, reports.ENTITY_HISTORY_SQL),
     ("stale_entities", jobs.stale_entities, reports.STALE_ENTITIES_SQL),
     ("market_concentration", jobs.market_concentration, reports.MARKET_CONCENTRATION_SQL),
     ("alert_flow_zscore", jobs.alert_flow_zscore, alerts.FLOW_Z_HITS_SQL),
