@@ -35,7 +35,7 @@ CAPACITY = 4096
 UNIT = 64  # shallow combinations are enumerated in these steps
 DEPTH = 4
 END_ID = 2
-TABLE_ENTRIES = 600_000  # the word table starts afresh beyond this, which bounds its memory
+TABLE_ENTRIES = 300_000  # the word table starts afresh beyond this, which bounds its memory
 
 
 def default_tokenizer() -> str:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in runs of about this many bytes; a longer text goes alone.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
