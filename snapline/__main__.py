@@ -6,17 +6,20 @@
     python -m snapline job <name> <tables> [--out PATH] [--show N]
 
 ``<tables>`` is the folder of landed tables (see ``snapline.jobs``). The session
-comes from ``spark-submit`` or the defaults of ``SparkSession.builder``.
+comes from ``spark-submit`` or the defaults of ``SparkSession.builder``. ``alerts`` takes its
+thresholds from the environment (see ``snapline.config.alert_params``).
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 from snapline import jobs
+from snapline.config import alert_params
 from snapline.plans import ingest, stages
 
 
@@ -56,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "alerts":
         delivered = 0
         # Each chunk is one message, delivered in chunk order.
-        for chunk in stages.alerts_from_gold(spark, args.gold).orderBy("chunk_no").toLocalIterator():
+        for chunk in stages.alerts_from_gold(spark, args.gold, alert_params(os.environ)).orderBy("chunk_no").toLocalIterator():
             print(chunk["content"])
             delivered += 1
         if not delivered:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
@@ -31,6 +32,16 @@ class AlertParams:
     header: str = "\U0001f6a8 **Subnet alerts**"
 
 
+def alert_params(settings: Mapping[str, str]) -> AlertParams:
+    """Alert thresholds from settings such as ``os.environ``; absent ones keep their default.
+
+    Reads ALERT_FLOW_Z, ALERT_PRICE_DROP_7D and ALERT_DEREG_WITHIN. A setting that is not a number is an error.
+    """
+    names = {"flow_z": float, "price_drop_7d": float, "dereg_within": int}
+    given = {name: kind(settings[key]) for name, kind in names.items() if (key := f"ALERT_{name.upper()}") in settings}
+    return AlertParams(**given)
+
+
 @dataclass(frozen=True)
 class DashboardParams:
     """Parameters of the dashboard queries."""

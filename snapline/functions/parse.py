@@ -12,7 +12,7 @@ JSON text. The casts below then apply one rule per target type.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,26 +29,13 @@ TIMESTAMP_PATTERN = (
 
 
 # Field that receives the text of a record that is not valid JSON for an object.
-CORRUPT_FIELD = "_corrupt_record"
-
-
-def record_struct(rec: Column | str, fields: Iterable[str], flag_corrupt: bool = False) -> Column:
-    """Parse JSON text once into a struct of the given top-level fields, all as text.
-
-    Non-object records (arrays, scalars, JSON null, invalid text) yield a
-    struct of NULLs, so the key check later drops them. With ``flag_corrupt``,
-    field ``_corrupt_record`` holds the text of records that are not a valid
-    JSON object (for example truncated text).
-    """
-    names = [*fields, CORRUPT_FIELD] if flag_corrupt else list(fields)
-    schema = ", ".join(f"`{name}` STRING" for name in names)
-    options = {"columnNameOfCorruptRecord": CORRUPT_FIELD} if flag_corrupt else None
-    return F.from_json(F.col(rec) if isinstance(rec, str) else rec, schema, options)
+_CORRUPT_FIELD = "_corrupt_record"
 
 
 def as_double(text: Column) -> Column:
-    """Text to DOUBLE; only plain decimal or exponent text parses."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Text to DOUBLE; only plain decimal or exponent text within its range parses."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def as_integer(text: Column, kind: str = "int") -> Column:
@@ -57,7 +44,9 @@ def as_integer(text: Column, kind: str = "int") -> Column:
     '17' and '17.0' give 17, '2.5' gives 3, '-2.5' gives -3; out-of-range,
     empty and non-numeric text give NULL.
     """
-    exact = text.try_cast("decimal(38,9)")
+    # Without an exponent the first digit of the fraction decides; the rest is cut, not rounded.
+    short = F.regexp_replace(text, r"^([+-]?[0-9]*[.][0-9])[0-9]*$", "$1")
+    exact = short.try_cast("decimal(38,18)")
     return F.when(text.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(kind))
 
 
@@ -72,11 +61,6 @@ def as_boolean(text: Column) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
-def first_parsed(*typed: Column) -> Column:
-    """First non-NULL of already-typed alternatives; a bad first choice falls through."""
-    return F.coalesce(*typed)
-
-
 def nested_text(json_text: Column, path: str) -> Column:
     """Text of a nested field of a JSON object held as text; NULL for non-objects."""
     return F.when(F.ltrim(json_text).startswith("{"), F.get_json_object(json_text, path))
@@ -92,23 +76,19 @@ def is_json_object(rec: Column) -> Column:
     return F.ltrim(rec).startswith("{")
 
 
-def all_fields(*groups: Sequence[str]) -> list[str]:
-    """Union of field-name lists in first-seen order."""
-    seen: dict[str, None] = {}
-    for group in groups:
-        for name in group:
-            seen.setdefault(name, None)
-    return list(seen)
-
-
-def parse_records(records, rec: str, fields: Sequence[str], keep: Sequence[str] = (),
-                  flag_corrupt: bool = False):
+def parse_records(records, rec: str, fields: Sequence[str], keep: Sequence[str] = ()):
     """Parse each record's JSON text exactly once into column ``j`` (a struct of texts).
 
-    The parse sits inside a generator so that later filters on parsed fields
-    cannot be pushed below it and re-parse the text.
+    ``j`` is NULL unless the whole text is one JSON object. To see text behind the
+    object, the record is parsed as the value of an enclosing object. The parse sits inside a
+    generator so that later filters on parsed fields cannot be pushed below it and re-parse the text.
     """
-    row = F.struct(
-        *[F.col(c) for c in keep], record_struct(F.col(rec), fields, flag_corrupt).alias("j")
+    names = ", ".join(f"`{name}`: STRING" for name in fields)
+    parsed = F.from_json(
+        F.concat(F.lit('{"r":'), F.col(rec), F.lit("}")),
+        f"r STRUCT<{names}>, {_CORRUPT_FIELD} STRING",
+        {"columnNameOfCorruptRecord": _CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
-    return records.select(F.inline(F.array(row)))
+    row = F.struct(*[F.col(c) for c in keep], parsed.alias("_parsed"))
+    whole = F.when(F.col("_parsed").getField(_CORRUPT_FIELD).isNull(), F.col("_parsed.r"))
+    return records.select(F.inline(F.array(row))).select(*keep, whole.alias("j"))

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.config import DEFAULT_ALERTS
+from snapline.config import DEFAULT_ALERTS, alert_params
 from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
 from snapline.plans import (
@@ -30,6 +30,7 @@ from snapline.plans import (
     history,
     incremental,
     ingest,
+    intraday,
     reports,
     risk,
     stages,
@@ -39,11 +40,13 @@ from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
 from snapline.plans.refresh import refresh_gold
+from snapline.plans import staging
 from snapline.plans.staging import STAGERS
 from snapline.session import new_run_dir
 from snapline.sources import pages
 from snapline.sources.envelopes import (
     DATASETS,
+    ENVELOPE_SCHEMA,
     ENVELOPE_TABLES,
     append_bronze,
     explode_records,
@@ -126,6 +129,20 @@ def stage_subnets(spark: SparkSession, root: str) -> DataFrame:
     return staged(spark, root, "subnets")
 
 
+def _further_records(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return explode_records(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(root, table)))
+
+
+def stage_validator_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Typed validator yield records, one row per record per landing."""
+    return staging.stage_validator_yield(_further_records(spark, root, "yield_envelopes"))
+
+
+def stage_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Typed token transfers, one row per record per landing."""
+    return staging.stage_transfers(_further_records(spark, root, "transfer_envelopes"))
+
+
 # --- reductions ----------------------------------------------------------
 
 def pool_last_snapshot_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +160,11 @@ def flow_daily_dedup(spark: SparkSession, root: str) -> DataFrame:
     return _flow_dedup(staged(spark, root, "tao_flow"))
 
 
+def intraday_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly open, high, low and close price per entity."""
+    return intraday.price_bars(staged(spark, root, "pools"))
+
+
 # --- gold ----------------------------------------------------------------
 
 def refresh_gold_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +253,20 @@ def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     return stages.alerts_from_gold(spark, gold_root(spark, root), DEFAULT_ALERTS)
 
 
+# Thresholds of the wider watch list, given as a deployment's settings would give them.
+WATCH_SETTINGS = {"ALERT_FLOW_Z": "2.0", "ALERT_PRICE_DROP_7D": "-0.10", "ALERT_DEREG_WITHIN": "10"}
+
+
+def alerts_with_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Alert lines under thresholds set at run time; their digest is written to the run's folder."""
+    params = alert_params(WATCH_SETTINGS)
+    target = new_run_dir(spark, "alerts")
+    alert_plans.alert_messages(latest(spark, root), params).write.parquet(f"{target}/messages")
+    messages = spark.read.parquet(f"{target}/messages")
+    alert_plans.alert_digest(messages, params).write.parquet(f"{target}/digest")
+    return messages
+
+
 # --- bronze diagnostics --------------------------------------------------
 
 def _envelopes(spark: SparkSession, root: str, datasets=DATASETS) -> dict[str, DataFrame]:
@@ -310,14 +346,9 @@ def alert_onsets(spark: SparkSession, root: str) -> DataFrame:
 
 def screener_with_alert_flags(spark: SparkSession, root: str) -> DataFrame:
     """The screener with which alert rules fire for each entity today."""
-    rows = latest(spark, root)
-    screen = reports.screener(rows).select(
-        "position", "netuid", "subnet", "emission_share", "flow_zscore", "price_7d_pct",
-        "dereg_risk_rank",
-    )
-    return screen.join(alert_plans.flags_for(rows), "netuid").select(
+    return reports.screener(latest(spark, root)).select(
         "position", "netuid", "subnet", "emission_share", "flow_zscore", "price_7d_pct",
-        "dereg_risk_rank", "flow_z_fires", "price_drop_fires", "dereg_fires",
+        "dereg_risk_rank", *alert_plans.rule_flags(),
     )
 
 

@@ -20,17 +20,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapline.operators.ranking import SMALL_LIMIT, with_positions
+from snapline.operators.ranking import with_positions
 from snapline.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_LINES = 20_000
-# Up to this many lines the fold runs JVM-side over one ordered array.
-FOLD_LIMIT = 20_000
 
 _STEP_SCHEMA = "block long, lo long, hi long, t long, add_in boolean, c_out long, closes long"
 _ASSIGN_SCHEMA = "seq long, chunk long"
@@ -123,8 +121,6 @@ def pack_lines(
     cap: int,
     header: str,
     block_lines: int = BLOCK_LINES,
-    small_limit: int = SMALL_LIMIT,
-    fold_limit: int = FOLD_LIMIT,
 ) -> DataFrame:
     """Pack ``text`` lines, in ``order``, into chunks: (chunk_no int, content string).
 
@@ -132,12 +128,7 @@ def pack_lines(
     No lines give no rows. Lengths count Unicode code points.
     """
     spark = lines.sparkSession
-    n = lines.count()
-    if n == 0:
-        return spark.createDataFrame([], "chunk_no int, content string")
-    if n <= fold_limit:
-        return _fold_in_jvm(lines, order, text, cap, header)
-    numbered = with_positions(lines, order, "_seq", small_limit, known_count=n, kind="bigint")
+    numbered = with_positions(lines, order, "_seq", kind="bigint")
     numbered = cut_lineage(
         numbered.select(
             F.col("_seq").cast("long").alias("seq"),
@@ -183,38 +174,3 @@ def pack_lines(
         .alias("content"),
     )
 
-
-def _fold_in_jvm(lines: DataFrame, order: Sequence[Column], text: str, cap: int, header: str):
-    """The greedy walk as one ``aggregate`` fold over the ordered lines.
-
-    Only used below ``FOLD_LIMIT`` lines (a bound proven by counting first), so
-    the single ordered array stays small.
-    """
-    ordered = lines.select(
-        F.row_number().over(Window.orderBy(*order)).alias("_seq"), F.col(text).alias("_line")
-    )
-    packed = ordered.agg(
-        F.sort_array(F.collect_list(F.struct("_seq", "_line"))).alias("_all")
-    ).select(F.col("_all._line").alias("_lines"))
-    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit("").alias("cur"))
-
-    def step(acc, line):
-        full = F.char_length(acc["cur"]) + F.char_length(line) + F.lit(1) > F.lit(cap)
-        return F.when(
-            full,
-            F.struct(F.array_append(acc["done"], acc["cur"]).alias("done"),
-                     F.concat(line, F.lit("\n")).alias("cur")),
-        ).otherwise(
-            F.struct(acc["done"].alias("done"), F.concat(acc["cur"], line, F.lit("\n")).alias("cur"))
-        )
-
-    chunks = packed.select(
-        F.aggregate("_lines", start, step, lambda acc: F.array_append(acc["done"], acc["cur"]))
-        .alias("_chunks")
-    )
-    return chunks.select(F.posexplode("_chunks").alias("chunk_no", "body")).select(
-        F.col("chunk_no").cast("int").alias("chunk_no"),
-        F.when(F.col("chunk_no") == 0, F.concat(F.lit(header + "\n"), F.col("body")))
-        .otherwise(F.col("body"))
-        .alias("content"),
-    )

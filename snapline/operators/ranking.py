@@ -1,20 +1,15 @@
 """Global positions and ranks without funnelling all rows through one task.
 
-A window with no ``partitionBy`` sorts every row in a single task. That is
-fine for a few thousand entities and hopeless for hundreds of millions. The
-operators here size the input first:
-
-* up to ``small_limit`` rows (a proven bound), one window over all rows;
-* beyond it, a distributed sort: ``orderBy`` range-partitions and sorts the
-  rows, ``monotonically_increasing_id`` numbers them within each sorted
-  partition, the sorted rows are checkpointed so every consumer sees the same
-  numbering, and a running sum over the per-partition counts (one row per
-  partition) turns local numbers into global positions.
-
-SQL ``rank()`` (ties share the smallest position, gaps follow) is derived from
-positions with an aggregate and a join on the ordering value, so a value
-shared by a large share of the rows is reduced map-side instead of landing in
-one window task.
+A window with no ``partitionBy`` sorts every row in a single task. Here ``orderBy``
+range-partitions and sorts the rows, ``monotonically_increasing_id`` numbers
+them within each sorted partition, the sorted rows are checkpointed so every consumer
+sees the same numbering, and a running sum over the per-partition counts (one row
+per partition) turns local numbers into global positions.
+
+SQL ``rank()`` (ties share the smallest position, gaps follow) takes the first
+position of each value within each partition, then the least of those. All joins on
+values carry the partition as well, so a value that a large share of the rows
+has is split over as many keys as partitions hold it.
 """
 
 from __future__ import annotations
@@ -26,40 +21,34 @@ from pyspark.sql import functions as F
 
 from snapline.session import cut_lineage
 
-# Largest row count ranked in a single task.
-SMALL_LIMIT = 200_000
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def _numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows with their sorted partition ``_part`` and 1-based global position ``_pos``."""
+    rows = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per sorted partition: bounded by the partition count, safe to broadcast.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return (
+        rows.join(F.broadcast(offsets), "_part")
+        .withColumn("_pos", F.col("_off") + local + F.lit(1))
+        .select(*df.columns, "_part", "_pos")
+    )
+
+
 def with_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str = "position",
-    small_limit: int = SMALL_LIMIT,
-    known_count: int | None = None,
-    kind: str = "int",
+    df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int"
 ) -> DataFrame:
     """Add a 1-based position column following ``order`` (make it total for stable output).
 
     ``kind`` is the position's type: ``int`` for report positions, ``bigint``
     where positions may pass 2**31 (ranks over the whole fact).
     """
-    n = df.count() if known_count is None else known_count
-    if n <= small_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
-    numbered = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sorted partition: bounded by the partition count, safe to broadcast.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (
-        numbered.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, (F.col("_off") + local + F.lit(1)).cast(kind))
-        .drop("_mid", "_part", "_off")
-    )
+    return _numbered(df, order).select(*df.columns, F.col("_pos").cast(kind).alias(name))
 
 
 def rank_ascending(
@@ -67,7 +56,6 @@ def rank_ascending(
     value: str,
     name: str = "rank",
     group: Sequence[str] = (),
-    small_limit: int = SMALL_LIMIT,
     count_name: str | None = None,
 ) -> DataFrame:
     """SQL ``rank()`` by ascending ``value`` with NULLs last, optionally within groups.
@@ -75,49 +63,35 @@ def rank_ascending(
     rank = 1 + number of rows of the group with a strictly smaller non-NULL
     value; NULL values rank after all others at 1 + the number of non-NULL
     values. Ties share a rank and leave gaps. Optionally adds the group's row
-    count as ``count_name``.
+    count as ``count_name``. All columns of ``df`` pass through.
     """
-    n = df.count()
-    if n <= small_limit:
-        by_value = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())
-        out = df.withColumn(name, F.rank().over(by_value).cast("long"))
-        if count_name:
-            out = out.withColumn(
-                count_name, F.count(F.lit(1)).over(Window.partitionBy(*group)).cast("long")
-            )
-        return out
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc_nulls_last()]
-    pos = with_positions(
-        df.select(*group, value), order, "_pos", small_limit, known_count=n, kind="bigint"
-    )
     keys = [*group, value]
-    ranks = pos.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    # The hash lets the range partitioning cut through the rows of one value.
+    order = [
+        *[F.col(g).asc_nulls_first() for g in group], F.col(value).asc_nulls_last(), F.xxhash64(*df.columns)
+    ]
+    rows = _numbered(df, order)
+    runs = rows.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    ranks = runs.withColumn("_first", F.min("_first").over(Window.partitionBy(*keys)))
     if group:
-        starts = pos.groupBy(*group).agg(
-            F.min("_pos").alias("_gfirst"), F.count(F.lit(1)).alias("_gn")
-        )
-        ranks = _join_on(ranks, starts, group)
-        rank = F.col("_first") - F.col("_gfirst") + F.lit(1)
-        total = F.col("_gn")
+        groups = runs.groupBy(*group).agg(F.min("_first").alias("_start"), F.sum("_n").alias("_total"))
+        ranks = _join_on(ranks, groups, group)
+        rank, total = F.col("_first") - F.col("_start") + F.lit(1), F.col("_total")
     else:
-        rank = F.col("_first")
-        total = F.lit(n)
-    cols = [*keys, rank.cast("long").alias(name)]
+        rank, total = F.col("_first"), F.lit(rows.count() if count_name else 0)
+    found = [rank.cast("long").alias(name)]
     if count_name:
-        cols.append(total.cast("long").alias(count_name))
-    return _join_on(df, ranks.select(*cols), keys)
+        found.append(total.cast("long").alias(count_name))
+    return _join_on(rows, ranks.select("_part", *keys, *found), ["_part", *keys]).drop("_part", "_pos")
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on NULL-safe equality of ``keys``, keeping the left key columns."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond)
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    matches = F.lit(True)
     for k in keys:
-        joined = joined.drop(right[k])
-    return joined
+        matches = matches & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(right, matches).drop(*[f"_right_{k}" for k in keys])
 
 
 def approx_rank_ascending(

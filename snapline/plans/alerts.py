@@ -13,7 +13,7 @@ the three rules, in rule order, are packed into size-capped messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapline.config import DEFAULT_ALERTS, AlertParams
@@ -25,44 +25,41 @@ from snapline.functions.text import (
     fmt,
 )
 from snapline.operators.digest import pack_lines
-from snapline.operators.ranking import SMALL_LIMIT, with_positions
+from snapline.operators.ranking import with_positions
 from snapline.plans.latest import SUBNET_LATEST_SQL
 
 RULES = ("flow_z", "price_drop", "dereg_risk")
 
 
-def flow_z_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
-                small_limit: int = SMALL_LIMIT) -> DataFrame:
+def flow_z_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
     """(position, netuid, subnet_name, flow_zscore, net_flow_tao), by |z| descending."""
     hits = latest.where(F.abs("flow_zscore") >= F.lit(params.flow_z)).select(
         "netuid", "subnet_name", "flow_zscore", "net_flow_tao"
     )
     order = [F.abs("flow_zscore").desc(), F.col("netuid").asc()]
-    return with_positions(hits, order, "position", small_limit).select(
+    return with_positions(hits, order, "position").select(
         "position", "netuid", "subnet_name", "flow_zscore", "net_flow_tao"
     )
 
 
-def price_drop_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
-                    small_limit: int = SMALL_LIMIT) -> DataFrame:
+def price_drop_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
     """(position, netuid, subnet_name, price_7d_pct), by return ascending."""
     hits = latest.where(F.col("price_7d_pct") <= F.lit(params.price_drop_7d)).select(
         "netuid", "subnet_name", "price_7d_pct"
     )
     order = [F.col("price_7d_pct").asc(), F.col("netuid").asc()]
-    return with_positions(hits, order, "position", small_limit).select(
+    return with_positions(hits, order, "position").select(
         "position", "netuid", "subnet_name", "price_7d_pct"
     )
 
 
-def dereg_risk_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
-                    small_limit: int = SMALL_LIMIT) -> DataFrame:
+def dereg_risk_hits(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
     """(position, netuid, subnet_name, dereg_risk_rank), by rank ascending."""
     hits = latest.where(F.col("dereg_risk_rank") <= F.lit(params.dereg_within)).select(
         "netuid", "subnet_name", "dereg_risk_rank"
     )
     order = [F.col("dereg_risk_rank").asc(), F.col("netuid").asc()]
-    return with_positions(hits, order, "position", small_limit).select(
+    return with_positions(hits, order, "position").select(
         "position", "netuid", "subnet_name", "dereg_risk_rank"
     )
 
@@ -74,10 +71,9 @@ def _prefix() -> F.Column:
     )
 
 
-def alert_messages(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
-                   small_limit: int = SMALL_LIMIT) -> DataFrame:
+def alert_messages(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
     """(rule_order, rule, position, netuid, message) for every rule hit, rules in order."""
-    flow = flow_z_hits(latest, params, small_limit).select(
+    flow = flow_z_hits(latest, params).select(
         F.lit(1).alias("rule_order"), F.lit("flow_z").alias("rule"), "position", "netuid",
         F.concat(
             _prefix(), F.lit("flow z-score "), fmt(F.col("flow_zscore"), SIGNED_ONE_DECIMAL),
@@ -87,14 +83,14 @@ def alert_messages(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
             F.lit(" "), fmt(F.col("net_flow_tao"), GROUPED_INTEGER), F.lit(" TAO)"),
         ).alias("message"),
     )
-    drop = price_drop_hits(latest, params, small_limit).select(
+    drop = price_drop_hits(latest, params).select(
         F.lit(2).alias("rule_order"), F.lit("price_drop").alias("rule"), "position", "netuid",
         F.concat(
             _prefix(), F.lit("alpha/TAO "), fmt(F.col("price_7d_pct"), SIGNED_PERCENT),
             F.lit(" over 7d"),
         ).alias("message"),
     )
-    dereg = dereg_risk_hits(latest, params, small_limit).select(
+    dereg = dereg_risk_hits(latest, params).select(
         F.lit(3).alias("rule_order"), F.lit("dereg_risk").alias("rule"), "position", "netuid",
         F.concat(
             _prefix(), F.lit("dereg risk rank #"), F.col("dereg_risk_rank").cast("string"),
@@ -104,8 +100,7 @@ def alert_messages(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS,
     return flow.unionByName(drop).unionByName(dereg)
 
 
-def alert_digest(messages: DataFrame, params: AlertParams = DEFAULT_ALERTS,
-                 small_limit: int = SMALL_LIMIT) -> DataFrame:
+def alert_digest(messages: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
     """Pack '- <message>' lines, in (rule_order, position) order, into (chunk_no, content)."""
     lines = messages.select(
         "rule_order", "position", F.concat(F.lit("- "), F.col("message")).alias("line")
@@ -116,22 +111,17 @@ def alert_digest(messages: DataFrame, params: AlertParams = DEFAULT_ALERTS,
         "line",
         cap=params.chunk_chars,
         header=params.header,
-        small_limit=small_limit,
     )
 
 
-def flags_for(latest: DataFrame, params: AlertParams = DEFAULT_ALERTS) -> DataFrame:
-    """Per latest row, which rules fire: (netuid, flow_z_fires, price_drop_fires, dereg_fires)."""
-    return latest.select(
-        "netuid",
-        F.coalesce(F.abs("flow_zscore") >= F.lit(params.flow_z), F.lit(False)).alias("flow_z_fires"),
-        F.coalesce(F.col("price_7d_pct") <= F.lit(params.price_drop_7d), F.lit(False)).alias(
-            "price_drop_fires"
-        ),
-        F.coalesce(F.col("dereg_risk_rank") <= F.lit(params.dereg_within), F.lit(False)).alias(
-            "dereg_fires"
-        ),
-    )
+def rule_flags(params: AlertParams = DEFAULT_ALERTS, rank: str = "dereg_risk_rank") -> list[Column]:
+    """Which rules fire for a row: flow_z_fires, price_drop_fires, dereg_fires."""
+    fires = {
+        "flow_z_fires": F.abs("flow_zscore") >= F.lit(params.flow_z),
+        "price_drop_fires": F.col("price_7d_pct") <= F.lit(params.price_drop_7d),
+        "dereg_fires": F.col(rank) <= F.lit(params.dereg_within),
+    }
+    return [F.coalesce(rule, F.lit(False)).alias(name) for name, rule in fires.items()]
 
 
 # --- Independent SQL check (DuckDB) ----------------------------------------------
@@ -181,7 +171,6 @@ def yield_trap_hits(
     last_snapshots: DataFrame,
     alpha_emission_per_day: float = 14400.0,
     quantile: float = YIELD_TRAP_QUANTILE,
-    small_limit: int = SMALL_LIMIT,
 ) -> DataFrame:
     """Entities with a high issuance yield and a negative 7-row price return.
 
@@ -212,7 +201,7 @@ def yield_trap_hits(
     order = [F.col("issuance_yield").desc(), F.col("netuid").asc()]
     ranked = with_positions(
         hits.select("netuid", "subnet_name", "issuance_yield", "price_7d_pct"), order,
-        "position", small_limit,
+        "position",
     )
     message = F.concat(
         _prefix(), F.lit("yield trap: issuance "), fmt(F.col("issuance_yield"), "0.0%"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from snapline.config import DEFAULT_ALERTS, DEFAULT_METRICS, AlertParams, MetricParams
 from snapline.operators.latest import greatest_per_key
-from snapline.operators.ranking import SMALL_LIMIT, rank_ascending
+from snapline.operators.ranking import rank_ascending
 from snapline.operators.timeseries import absorption_ratio, lag_delta, trailing_zscore_days
+from snapline.plans.alerts import rule_flags
 from snapline.plans.daily import (
     FLOW_DAILY_DEDUP_SQL,
     FLOW_SUM_COLUMNS,
@@ -145,46 +146,33 @@ def corrected_fact(
     )
 
 
-def daily_risk_rank(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def daily_risk_rank(fact: DataFrame) -> DataFrame:
     """Rank by lowest price among all entities reporting on each day (NULLs last)."""
     ranked = rank_ascending(
         fact.select("as_of_date", "netuid", "alpha_price_tao"),
         "alpha_price_tao",
         name="risk_rank",
         group=["as_of_date"],
-        small_limit=small_limit,
         count_name="n_entities",
     )
     return ranked.select("as_of_date", "netuid", "alpha_price_tao", "risk_rank", "n_entities")
 
 
 def daily_rule_flags(
-    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
+    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS
 ) -> DataFrame:
     """Per fact row, which of the three rules fires that day (NULL metrics never fire)."""
-    ranks = daily_risk_rank(fact, small_limit).select("as_of_date", "netuid", "risk_rank")
-    rows = fact.select("as_of_date", "netuid", "flow_zscore", "price_7d_pct").join(
-        ranks, ["as_of_date", "netuid"]
-    )
-    return rows.select(
-        "as_of_date",
-        "netuid",
-        F.coalesce(F.abs("flow_zscore") >= F.lit(params.flow_z), F.lit(False)).alias("flow_z_fires"),
-        F.coalesce(F.col("price_7d_pct") <= F.lit(params.price_drop_7d), F.lit(False)).alias(
-            "price_drop_fires"
-        ),
-        F.coalesce(F.col("risk_rank") <= F.lit(params.dereg_within), F.lit(False)).alias(
-            "dereg_fires"
-        ),
-    )
+    rows = fact.select("as_of_date", "netuid", "alpha_price_tao", "flow_zscore", "price_7d_pct")
+    ranked = rank_ascending(rows, "alpha_price_tao", name="risk_rank", group=["as_of_date"])
+    return ranked.select("as_of_date", "netuid", *rule_flags(params, rank="risk_rank"))
 
 
 def alert_onsets(
-    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
+    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS
 ) -> DataFrame:
     """(as_of_date, netuid, rule) where a rule fires on an entity's row but did not
     fire on its previous row, so a standing breach is reported once, when it starts."""
-    flags = daily_rule_flags(fact, params, small_limit)
+    flags = daily_rule_flags(fact, params)
     w = Window.partitionBy("netuid").orderBy("as_of_date")
     rules = (("flow_z", "flow_z_fires"), ("price_drop", "price_drop_fires"),
              ("dereg_risk", "dereg_fires"))
@@ -199,10 +187,10 @@ def alert_onsets(
 
 
 def alert_backtest(
-    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS, small_limit: int = SMALL_LIMIT
+    fact: DataFrame, params: AlertParams = DEFAULT_ALERTS
 ) -> DataFrame:
     """The three rules evaluated on every historical day; rows where any fires."""
-    flags = daily_rule_flags(fact, params, small_limit)
+    flags = daily_rule_flags(fact, params)
     return flags.where(F.col("flow_z_fires") | F.col("price_drop_fires") | F.col("dereg_fires"))
 
 

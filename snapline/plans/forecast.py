@@ -37,8 +37,11 @@ class ForecastResult:
     n_train: int
 
 
-def features(fact: DataFrame) -> DataFrame:
-    """Lagged features and the forward label per fact row (label NULL when unknown)."""
+def features(fact: DataFrame, clip: float = 50.0) -> DataFrame:
+    """Lagged features and the forward label per fact row (label NULL when unknown).
+
+    ``label_date`` is the day whose price decides the label. Features are clipped to ``clip`` on both sides.
+    """
     w = Window.partitionBy("netuid").orderBy("as_of_date")
     price = F.col("alpha_price_tao")
     cols = {
@@ -51,21 +54,22 @@ def features(fact: DataFrame) -> DataFrame:
         "netuid", "as_of_date", *BASE_FEATURES,
         *[expr.alias(name) for name, expr in cols.items()],
         F.when(future.isNotNull(), (future <= F.lit(DROP_THRESHOLD)).cast("double")).alias("label"),
+        F.lead("as_of_date", HORIZON_ROWS).over(w).alias("label_date"),
     )
     names = [*BASE_FEATURES, *cols]
     filled = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in names]
     missing = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in names]
-    clipped = rows.select("netuid", "as_of_date", "label", *filled, *missing)
+    clipped = rows.select("netuid", "as_of_date", "label", "label_date", *filled, *missing)
     # Heavy tails (ratios of small prices) are clipped so one outlier cannot dominate.
     return clipped.select(
-        "netuid", "as_of_date", "label",
-        *[F.greatest(F.least(F.col(c), F.lit(50.0)), F.lit(-50.0)).alias(c) for c in names],
+        "netuid", "as_of_date", "label", "label_date",
+        *[F.greatest(F.least(F.col(c), F.lit(clip)), F.lit(-clip)).alias(c) for c in names],
         *[f"{c}_missing" for c in names],
     )
 
 
 def feature_names(table: DataFrame) -> list[str]:
-    return [c for c in table.columns if c not in ("netuid", "as_of_date", "label")]
+    return [c for c in table.columns if c not in ("netuid", "as_of_date", "label", "label_date")]
 
 
 def fit_and_score(fact: DataFrame, model_dir: str, holdout_days: int = HOLDOUT_DAYS) -> ForecastResult:
@@ -83,7 +87,8 @@ def fit_and_score(fact: DataFrame, model_dir: str, holdout_days: int = HOLDOUT_D
         return ForecastResult(empty, None, 0)
     split = last_day - dt.timedelta(days=holdout_days + HORIZON_ROWS)
     labelled = table.where(F.col("label").isNotNull())
-    train = labelled.where(F.col("as_of_date") < F.lit(split))
+    # Labels of training rows must not use prices of the held-out days.
+    train = labelled.where(F.col("label_date") < F.lit(split))
     test = labelled.where(F.col("as_of_date") >= F.lit(split))
     names = feature_names(table)
     pipeline = Pipeline(stages=[

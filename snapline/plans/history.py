@@ -78,25 +78,16 @@ def metadata_history(subnets: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
-def extend_history(history: DataFrame, new_subnets: DataFrame) -> DataFrame:
+def extend_history(history: DataFrame, subnets: DataFrame, new_subnets: DataFrame) -> DataFrame:
     """Merge newly staged metadata rows into a stored history.
 
-    Entities without new rows keep their stored versions unchanged; for
-    entities with new rows, each stored version becomes one row at its
-    ``valid_from`` and the versions are rebuilt together with the new rows.
+    Entities without new rows keep their stored versions. The others are rebuilt from all their
+    staged rows (``subnets``, new ones included): a late fetch can fall inside a
+    stored version, which does not say when its values were last seen.
     """
     touched = new_subnets.select("netuid").distinct()
     kept = history.join(touched, "netuid", "left_anti")
-    # Each stored version becomes one row at its start; the columns a version does
-    # not track are unknown there. New rows keep all their columns for tie-breaks.
-    replay = history.join(touched, "netuid", "left_semi").select(
-        "netuid", "subnet_name", "owner_coldkey",
-        F.lit(None).cast("timestamp_ntz").alias("registered_at"),
-        F.lit(None).cast("bigint").alias("registration_block"),
-        "emission_share", "emission_enabled", F.col("valid_from").alias("fetched_at"),
-    )
-    rows = new_subnets.select(*SUBNET_COLUMNS).unionByName(replay)
-    return kept.unionByName(metadata_history(rows))
+    return kept.unionByName(metadata_history(subnets.join(touched, "netuid", "left_semi")))
 
 
 # --- Independent SQL check (DuckDB) ----------------------------------------------

@@ -15,8 +15,9 @@ lags and trailing statistics depend on all of an entity's rows, so touched
 entities are recomputed whole; untouched entities' rows stay as stored.
 
 A batch is identified by an id. Re-applying an id already in the log does
-nothing, and a batch interrupted midway rewrites the same partitions when
-rerun, so a restart never applies data twice.
+nothing, so a restart never applies data twice. A batch that was interrupted midway
+rebuilds its buckets whole from silver when rerun, so rows that the
+interruption removed come back.
 
 Silver gains one file per bucket per batch. A long-running stream with small
 batches should keep its store in a table format with file compaction, or
@@ -41,18 +42,28 @@ DEFAULT_BUCKETS = 32
 ROWS_PER_BUCKET = 250_000
 
 
-def buckets_for(expected_rows: int, lowest: int = 8, highest: int = 4096) -> int:
+def buckets_for(expected_rows: int, lowest: int = 8) -> int:
     """A power-of-two bucket count giving about ``ROWS_PER_BUCKET`` rows per bucket.
 
-    Fixed for the life of a store: choose it from the landed history when the
-    store is created.
+    Only a new table takes it; an existing one keeps its own (:func:`stored_buckets`).
     """
     buckets = lowest
-    while buckets < highest and buckets * ROWS_PER_BUCKET < expected_rows:
+    while buckets * ROWS_PER_BUCKET < expected_rows:
         buckets *= 2
     return buckets
 
 
+def stored_buckets(spark: SparkSession, table: str, wanted: int) -> int:
+    """Bucket count of the table at ``table``: the one it was created with, else ``wanted``.
+
+    The count lies beside the table, so a restart after growth finds every entity in its old bucket.
+    """
+    layout = f"{table.rstrip('/')}-layout"
+    if not _exists(spark, f"{layout}/_SUCCESS"):
+        spark.createDataFrame([(wanted,)], "buckets int").write.mode("overwrite").parquet(layout)
+    return spark.read.parquet(layout).first()["buckets"]
+
+
 def entity_bucket(netuid: Column, buckets: int) -> Column:
     """Stable bucket of an entity key, spreading neighbouring keys apart."""
     return F.pmod(F.xxhash64(netuid), F.lit(buckets)).cast("int")
@@ -108,7 +119,7 @@ class FactStore:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self.buckets = stored_buckets(spark, self.fact_path, buckets)
         self.params = params
 
     @property
@@ -119,15 +130,24 @@ class FactStore:
     def log_path(self) -> str:
         return f"{self.path}/applied_batches"
 
+    @property
+    def started_path(self) -> str:
+        return f"{self.path}/started_batches"
+
     def silver_path(self, dataset: str) -> str:
         return f"{self.path}/silver/{dataset}"
 
     def is_applied(self, batch: str) -> bool:
-        """Whether ``batch`` is in the log (a lookup, not a scan into the driver)."""
-        if not _exists(self.spark, self.log_path):
+        """Whether ``batch`` was applied to its end."""
+        return self._is_logged(self.log_path, batch)
+
+    def _is_logged(self, log_path: str, batch: str) -> bool:
+        if not _exists(self.spark, log_path):
             return False
-        log = self.spark.read.parquet(self.log_path)
-        return log.where(F.col("batch") == F.lit(batch)).limit(1).count() > 0
+        return not self.spark.read.parquet(log_path).where(F.col("batch") == F.lit(batch)).isEmpty()
+
+    def _log(self, log_path: str, batch: str) -> None:
+        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(log_path)
 
     def read_fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
@@ -139,6 +159,9 @@ class FactStore:
         """
         if self.is_applied(batch):
             return False
+        interrupted = self._is_logged(self.started_path, batch)
+        if not interrupted:
+            self._log(self.started_path, batch)
         touched = None
         for dataset, recs in records.items():
             staged = STAGERS[dataset](recs).withColumn(
@@ -158,6 +181,9 @@ class FactStore:
             touched = keys if touched is None else touched.unionByName(keys)
         touched = cut_lineage(touched.distinct())
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+        if interrupted:
+            # The earlier attempt may have removed stored rows of these buckets: rebuild them whole.
+            touched = cut_lineage(self._entities_in(buckets))
         if buckets:
             history = {
                 name: self.spark.read.parquet(self.silver_path(name))
@@ -178,16 +204,25 @@ class FactStore:
                     history["subnets"] if history["subnets"] is not None else empty["subnets"],
                     self.params,
                 ).withColumn("bucket", entity_bucket(F.col("netuid"), self.buckets))
-                self._replace_entities(fresh, touched)
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(
-            self.log_path
-        )
+                self._replace_entities(fresh, touched, whole=interrupted)
+        self._log(self.log_path, batch)
         return True
 
-    def _replace_entities(self, fresh: DataFrame, touched: DataFrame) -> None:
-        """Rewrite the touched buckets: fresh rows for touched entities, stored rows otherwise."""
+    def _entities_in(self, buckets: Sequence[int]) -> DataFrame:
+        """(netuid, bucket) of every entity that silver holds in ``buckets``."""
+        found = self.spark.createDataFrame([], "netuid int, bucket int")
+        for name in STAGERS:
+            if _exists(self.spark, self.silver_path(name)):
+                found = found.union(self.spark.read.parquet(self.silver_path(name)).select("netuid", "bucket"))
+        return found.where(F.col("bucket").isin(list(buckets))).distinct()
+
+    def _replace_entities(self, fresh: DataFrame, touched: DataFrame, whole: bool) -> None:
+        """Rewrite the touched buckets: fresh rows for touched entities, stored rows otherwise.
+
+        ``whole``: ``fresh`` has every entity of these buckets, so nothing stored is read.
+        """
         spark = self.spark
-        if _exists(spark, self.fact_path):
+        if not whole and _exists(spark, self.fact_path):
             buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
             stored = spark.read.parquet(self.fact_path).where(F.col("bucket").isin(buckets))
             kept = stored.join(touched.select("netuid"), "netuid", "left_anti")

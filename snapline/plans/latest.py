@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snapline.operators.latest import greatest_per_key
-from snapline.operators.ranking import SMALL_LIMIT, rank_ascending
+from snapline.operators.ranking import rank_ascending
 from snapline.plans.daily import FACT_COLUMNS, SUBNET_DAILY_SQL
 
 LATEST_COLUMNS = (*FACT_COLUMNS, "dereg_risk_rank", "active_subnets")
@@ -21,14 +21,13 @@ def latest_rows(fact: DataFrame) -> DataFrame:
     return greatest_per_key(fact, keys=["netuid"], order=["as_of_date"], columns=values)
 
 
-def build_latest(fact: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def build_latest(fact: DataFrame) -> DataFrame:
     """Latest rows plus ``dereg_risk_rank`` (rank by lowest price, NULLs last) and
     ``active_subnets`` (number of latest rows)."""
     ranked = rank_ascending(
         latest_rows(fact),
         "alpha_price_tao",
         name="dereg_risk_rank",
-        small_limit=small_limit,
         count_name="active_subnets",
     )
     return ranked.select(*LATEST_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapline.config import DEFAULT_DASHBOARD, DashboardParams
 from snapline.functions.text import display_label, series_label
-from snapline.operators.ranking import SMALL_LIMIT, with_positions
+from snapline.operators.ranking import with_positions
 from snapline.plans.daily import SUBNET_DAILY_SQL
 from snapline.plans.latest import SUBNET_LATEST_SQL
 
@@ -45,7 +45,7 @@ def market_kpis_history(fact: DataFrame) -> DataFrame:
     )
 
 
-def screener(latest: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def screener(latest: DataFrame) -> DataFrame:
     """Label and ten metrics per entity, by emission share descending (NULLs last)."""
     rows = latest.select(
         "netuid",
@@ -53,7 +53,7 @@ def screener(latest: DataFrame, small_limit: int = SMALL_LIMIT) -> DataFrame:
         *[c for c in SCREENER_COLUMNS if c not in ("position", "netuid", "subnet")],
     )
     order = [F.col("emission_share").desc_nulls_last(), F.col("netuid").asc()]
-    return with_positions(rows, order, "position", small_limit).select(*SCREENER_COLUMNS)
+    return with_positions(rows, order, "position").select(*SCREENER_COLUMNS)
 
 
 def market_concentration(fact: DataFrame) -> DataFrame:

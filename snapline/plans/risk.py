@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapline.operators.latest import greatest_per_key
-from snapline.operators.ranking import SMALL_LIMIT, approx_rank_ascending, rank_ascending
+from snapline.operators.ranking import approx_rank_ascending, rank_ascending
 
 EMA_SPAN = 30
 
@@ -34,11 +34,8 @@ def ema_price(fact: DataFrame, span: int = EMA_SPAN, epoch_rows: int | None = No
 
     Computed with running sums in the JVM. Rows are cut into epochs of
     ``epoch_rows`` rows per entity, chosen so weights inside an epoch stay
-    within double range. Row t in epoch e sums its epoch's rows up to t (weights
-    relative to the epoch start) plus one correction from epoch e - 1 (weights
-    relative to the end of that epoch). Older epochs weigh less than
-    ``a ** epoch_rows`` (below double precision) and are left out, so the result
-    equals the full recursion for any history length.
+    within double range. Row t sums its epoch's rows up to t (weights relative to the epoch
+    start) plus the mean and weight carried over from all earlier epochs.
     """
     decay = 1.0 - 2.0 / (span + 1)
     if epoch_rows is None:
@@ -54,9 +51,13 @@ def ema_price(fact: DataFrame, span: int = EMA_SPAN, epoch_rows: int | None = No
     # Weights relative to the epoch start (running part) and to the epoch end (carried part).
     w_run = F.when(priced, F.pow(F.lit(decay), -F.col("_j")))
     w_carry = F.when(priced, F.pow(F.lit(decay), F.lit(epoch_rows) - F.col("_j")))
-    carry = rows.groupBy("netuid", "_epoch").agg(
+    epochs = rows.groupBy("netuid", "_epoch").agg(
         F.sum(w_carry * F.col("alpha_price_tao")).alias("_cn"), F.sum(w_carry).alias("_cd")
-    ).select("netuid", (F.col("_epoch") + F.lit(1)).alias("_epoch"), "_cn", "_cd")
+    )
+    # One short array per entity: an epoch covers thousands of its days.
+    carry = epochs.groupBy("netuid").agg(
+        F.sort_array(F.collect_list(F.struct("_epoch", "_cn", "_cd"))).alias("_epochs")
+    ).select("netuid", F.inline(_carried("_epochs", decay**epoch_rows)))
     upto = Window.partitionBy("netuid", "_epoch").orderBy("_j").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -66,23 +67,42 @@ def ema_price(fact: DataFrame, span: int = EMA_SPAN, epoch_rows: int | None = No
         F.sum(w_run).over(upto).alias("_rd"),
     )
     joined = running.join(carry, ["netuid", "_epoch"], "left")
-    numerator = F.coalesce("_rn", F.lit(0.0)) + F.coalesce("_cn", F.lit(0.0))
-    denominator = F.coalesce("_rd", F.lit(0.0)) + F.coalesce("_cd", F.lit(0.0))
+    numerator = F.coalesce("_rn", F.lit(0.0)) + F.coalesce(F.col("_mean") * F.col("_weight"), F.lit(0.0))
+    denominator = F.coalesce("_rd", F.lit(0.0)) + F.coalesce("_weight", F.lit(0.0))
     return joined.select(
         "netuid", "as_of_date", "alpha_price_tao",
         F.try_divide(numerator, F.when(denominator > 0, denominator)).alias("ema_price_tao"),
     )
 
 
-def ema_dereg_rank(fact: DataFrame, latest: DataFrame, span: int = EMA_SPAN,
-                   small_limit: int = SMALL_LIMIT) -> DataFrame:
+def _carried(epochs: str, fade: float) -> Column:
+    """(_epoch, _mean, _weight) that each epoch inherits from all epochs before it.
+
+    Weights fade by ``fade`` per epoch but never to zero, so after any number of epochs
+    without a price the mean is still there.
+    """
+    state = "struct<done: array<struct<_epoch: bigint, _mean: double, _weight: double>>, mean: double, weight: double>"
+    start = F.struct(F.array().alias("done"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("weight")).cast(state)
+
+    def step(held: Column, epoch: Column) -> Column:
+        old = F.when(held["weight"] > 0, F.greatest(held["weight"] * F.lit(fade), F.lit(1e-200))).otherwise(F.lit(0.0))
+        weight = old + F.coalesce(epoch["_cd"], F.lit(0.0))
+        total = held["mean"] * old + F.coalesce(epoch["_cn"], F.lit(0.0))
+        mean = F.when(weight > 0, total / weight).otherwise(F.lit(0.0))
+        row = F.struct((epoch["_epoch"] + F.lit(1)).alias("_epoch"), mean.alias("_mean"), weight.alias("_weight"))
+        return F.struct(F.array_append(held["done"], row).alias("done"), mean.alias("mean"), weight.alias("weight")).cast(state)
+
+    return F.aggregate(epochs, start, step, lambda held: held["done"])
+
+
+def ema_dereg_rank(fact: DataFrame, latest: DataFrame, span: int = EMA_SPAN) -> DataFrame:
     """Latest EMA price per entity, ranked ascending (lowest = most at risk, NULLs last),
     beside the latest-price rank it is meant to replace."""
     ema = greatest_per_key(
         ema_price(fact, span), keys=["netuid"], order=["as_of_date"],
         columns=["as_of_date", "alpha_price_tao", "ema_price_tao"],
     )
-    ranked = rank_ascending(ema, "ema_price_tao", "ema_risk_rank", small_limit=small_limit)
+    ranked = rank_ascending(ema, "ema_price_tao", "ema_risk_rank")
     return ranked.join(
         latest.select("netuid", F.col("dereg_risk_rank").alias("price_risk_rank")), "netuid"
     ).select(

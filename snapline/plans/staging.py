@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from snapline.config import RAO_PER_UNIT
 from snapline.functions.parse import (
-    CORRUPT_FIELD,
     as_boolean,
     as_double,
     as_integer,
@@ -28,7 +27,6 @@ from snapline.functions.parse import (
     is_json_object,
     nested_text,
     parse_records,
-    record_struct,
     scaled,
 )
 
@@ -74,9 +72,9 @@ def _rao(name: str) -> Column:
     return scaled(as_double(_j(name)), RAO_PER_UNIT)
 
 
-def _stage(records: DataFrame, fields: Sequence[str], typed: list[Column], keep: Sequence[str]):
+def _stage(records: DataFrame, fields: Sequence[str], typed: list[Column], keep: Sequence[str], key: str = "netuid"):
     parsed = parse_records(records, "rec", fields, keep=("fetched_at", *keep))
-    return parsed.select(*typed, "fetched_at", *keep).where(F.col("netuid").isNotNull())
+    return parsed.select(*typed, "fetched_at", *keep).where(F.col(key).isNotNull())
 
 
 def stage_pool_snapshots(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -139,6 +137,37 @@ def stage_subnets(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _stage(records, SUBNET_FIELDS, typed, keep)
 
 
+def _account(name: str) -> Column:
+    """An account key: ``ss58`` of an object, else the text itself (an object as compact JSON)."""
+    return F.coalesce(nested_text(_j(name), "$.ss58"), nested_text(_j(name), "$"), _j(name))
+
+
+def stage_validator_yield(records: DataFrame) -> DataFrame:
+    """Typed yield records: annual yield (a fraction) and stake per entity and validator."""
+    typed = [
+        entity_key(_j("netuid")).alias("netuid"),
+        _account("hotkey").alias("hotkey"),
+        F.coalesce(as_timestamp(_j("timestamp")), F.col("fetched_at")).alias("yield_at"),
+        F.coalesce(as_double(_j("apy")), as_double(_j("apy_percentage")) / F.lit(100.0)).alias("apy"),
+        _rao("stake").alias("stake_tao"),
+    ]
+    return _stage(records, ("netuid", "hotkey", "timestamp", "apy", "apy_percentage", "stake"), typed, ())
+
+
+def stage_transfers(records: DataFrame) -> DataFrame:
+    """Typed token transfers; records without a usable ``transfer_id`` are dropped."""
+    typed = [
+        as_integer(_j("transfer_id"), "bigint").alias("transfer_id"),
+        F.coalesce(as_timestamp(_j("timestamp")), F.col("fetched_at")).alias("sent_at"),
+        _account("from").alias("from_key"),
+        _account("to").alias("to_key"),
+        _rao("amount").alias("amount_tao"),
+        as_boolean(_j("to_exchange")).alias("to_exchange"),
+    ]
+    fields = ("transfer_id", "timestamp", "from", "to", "amount", "to_exchange")
+    return _stage(records, fields, typed, (), key="transfer_id")
+
+
 STAGERS = {
     "pools": stage_pool_snapshots,
     "tao_flow": stage_tao_flow,
@@ -154,11 +183,10 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
     Input needs ``rec``; every other column is passed through.
     """
     keep = [c for c in records.columns if c != "rec"]
-    parsed = parse_records(records, "rec", ("netuid",), keep=(*keep, "rec"), flag_corrupt=True)
+    parsed = parse_records(records, "rec", ("netuid",), keep=(*keep, "rec"))
     netuid = F.col("j.netuid")
-    malformed = F.col("j").isNull() | F.col("j").getField(CORRUPT_FIELD).isNotNull()
     reason = (
-        F.when(~is_json_object(F.col("rec")) | malformed, F.lit("not_object"))
+        F.when(~is_json_object(F.col("rec")) | F.col("j").isNull(), F.lit("not_object"))
         .when(netuid.isNull(), F.lit("missing_netuid"))
         .when(entity_key(netuid).isNull(), F.lit("bad_netuid"))
     )
@@ -173,7 +201,8 @@ def keyed_records(records: DataFrame) -> DataFrame:
 
 __all__ = [
     "stage_pool_snapshots", "stage_tao_flow", "stage_subnets", "unkeyed_records",
-    "keyed_records", "STAGERS", "record_struct",
+    "keyed_records", "STAGERS",
+    "stage_validator_yield", "stage_transfers",
 ]
 
 

@@ -106,15 +106,6 @@ def records_of(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return explode_records(read_envelopes(spark, root, dataset), dataset)
 
 
-def all_records(spark: SparkSession, root: str, datasets=DATASETS) -> DataFrame:
-    """Exploded raw records of several datasets, tagged by dataset."""
-    out = None
-    for name in datasets:
-        part = records_of(spark, root, name)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def envelope_json_line() -> Column:
     """One envelope as a single-line JSON object with its records embedded unchanged."""
     head = F.to_json(F.struct("fetched_at", "endpoint", "run_id", "row_count"))

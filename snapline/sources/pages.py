@@ -34,10 +34,14 @@ def _parsed(pages: DataFrame, keep) -> DataFrame:
     """
     row = F.struct(
         *[F.col(c) for c in keep],
-        F.try_parse_json("body").alias("v"),
+        # As the only element of an array, so that text behind the body is not overlooked.
+        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))).alias("_in_array"),
         F.substring(F.ltrim("body"), 1, 1).alias("head"),
     )
-    return distinct_pages(pages).select(F.inline(F.array(row)))
+    whole = F.when(
+        F.try_variant_get("_in_array", "$[1]", "variant").isNull(), F.try_variant_get("_in_array", "$[0]", "variant")
+    )
+    return distinct_pages(pages).select(F.inline(F.array(row))).select(*keep, whole.alias("v"), "head")
 
 
 def payload_records(v: Column, head: Column) -> Column:

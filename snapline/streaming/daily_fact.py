@@ -21,7 +21,7 @@ def run(spark: SparkSession, source_root: str, store_path: str, checkpoint: str,
         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process all newly landed envelopes of the three datasets; return the stored fact.
 
-    ``buckets`` must stay the same across restarts of one store.
+    ``buckets`` counts for a new store only.
     """
     store = FactStore(spark, store_path, buckets=buckets)
     streams = None

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.plans.incremental import entity_bucket, replace_partitions
+from snapline.plans.incremental import entity_bucket, replace_partitions, stored_buckets
 from snapline.plans.staging import POOL_COLUMNS, STAGE_POOL_SNAPSHOTS_SQL, stage_pool_snapshots
 from snapline.streaming.sources import envelope_stream, stream_records
 
@@ -34,6 +34,8 @@ def run(spark: SparkSession, source_root: str, table: str, checkpoint: str, buck
         max_files_per_trigger: int | None = None, table_folders: bool = False) -> DataFrame:
     """Process every landed pool envelope not yet seen, then return the board."""
 
+    buckets = stored_buckets(spark, table, buckets)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(batch, table, ("netuid",), "bucket")
 

@@ -102,9 +102,9 @@ def test_metadata_history_extends_by_merge(spark, sf):
     from snapline.plans import history
 
     subnets = jobs.staged(spark, sf, "subnets")
-    cut = subnets.select(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]
-    stored = history.metadata_history(subnets.where(F.col("fetched_at") <= F.lit(cut)))
-    extended = history.extend_history(stored, subnets.where(F.col("fetched_at") > F.lit(cut)))
+    late = F.pmod(F.xxhash64("fetched_at"), F.lit(3)) == 0  # fetches that land after the others
+    stored = history.metadata_history(subnets.where(~late))
+    extended = history.extend_history(stored, subnets, subnets.where(late))
     full = history.metadata_history(subnets)
     assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
 

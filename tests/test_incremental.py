@@ -77,3 +77,29 @@ def test_stream_restart_applies_each_batch_once(spark, duck, tmp_path, landing_d
     ), duck.execute(incremental.STREAMED_FACT_SQL).fetchall())
     sums_df = flow_sums.run(spark, str(live), sums, sums_ckpt, max_files_per_trigger=2, table_folders=True)
     assert_same_rows(sums_df, duck.execute(flow_sums.STREAMED_FLOW_SUMS_SQL).fetchall())
+
+
+def test_interrupted_batch_gets_lost_rows_back(spark, sf, duck, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from snapline.sources.envelopes import DATASETS, explode_records, read_envelopes
+
+    def landed(condition):
+        return {name: explode_records(read_envelopes(spark, sf, name).where(condition)) for name in DATASETS}
+
+    store = incremental.FactStore(spark, str(tmp_path / "store"), buckets=2)
+    store.apply("first", landed(F.col("dt") <= "2025-12-24"))
+
+    def stopped(*_, **__):
+        for part in (tmp_path / "store" / "fact").glob("bucket=*"):
+            part.rename(tmp_path / f"removed-{part.name}")  # as when a job stops between delete and move
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(incremental.FactStore, "_replace_entities", stopped)
+        store.apply("second", landed(F.col("dt") > "2025-12-24"))
+    again = incremental.FactStore(spark, str(tmp_path / "store"), buckets=64)
+    assert again.buckets == 2
+    assert again.apply("second", landed(F.col("dt") > "2025-12-24"))
+    columns = jobs.UPSERT_COLUMNS
+    assert_same_rows(again.read_fact().select(*columns), duck.execute(incremental.UPSERTED_FACT_SQL).fetchall())

@@ -21,21 +21,22 @@ from snapline.sources.gold import publish, read_gold
 
 
 def test_integer_rule(spark):
-    texts = ["17", "17.0", "2.5", "-2.5", "1e3", "", "abc", None, "SN-x", "99999999999", " 3"]
+    texts = ["17", "17.0", "2.5", "-2.5", "1e3", "", "abc", None, "SN-x", "99999999999", " 3", "0.49999999999", "-0.5000000000001"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         "t", as_integer(F.col("t")).alias("i")
     ).collect()
     got = {r.t: r.i for r in rows}
     assert got == {"17": 17, "17.0": 17, "2.5": 3, "-2.5": -3, "1e3": 1000, "": None, "abc": None,
-                   None: None, "SN-x": None, "99999999999": None, " 3": None}
+                   None: None, "SN-x": None, "99999999999": None, " 3": None,
+                   "0.49999999999": 0, "-0.5000000000001": -1}
 
 
 def test_double_rule(spark):
-    texts = ["0.0499", "n/a", "0", "1e3", "1d", "NaN", "Infinity", "-.5", None]
+    texts = ["0.0499", "n/a", "0", "1e3", "1d", "NaN", "Infinity", "-.5", "1e999", None]
     got = {r.t: r.d for r in spark.createDataFrame([(t,) for t in texts], "t string")
            .select("t", as_double(F.col("t")).alias("d")).collect()}
     assert got == {"0.0499": 0.0499, "n/a": None, "0": 0.0, "1e3": 1000.0, "1d": None,
-                   "NaN": None, "Infinity": None, "-.5": -0.5, None: None}
+                   "NaN": None, "Infinity": None, "-.5": -0.5, "1e999": None, None: None}
 
 
 def test_timestamp_and_boolean_rules(spark):
@@ -67,14 +68,12 @@ def _sql_rank(values):
     ]
 
 
-@pytest.mark.parametrize("small_limit", [0, 10**6])
-def test_rank_matches_sql_rank_with_hot_value(spark, small_limit):
+def test_rank_matches_sql_rank_with_hot_value(spark):
     rng = random.Random(7)
     # A third of the rows share one price; some prices are missing.
     values = [0.5] * 300 + [None] * 50 + [round(rng.random(), 3) for _ in range(550)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, p double")
-    got = {r.id: r.rk for r in rank_ascending(df, "p", "rk", small_limit=small_limit,
-                                              count_name="n").collect()}
+    got = {r.id: r.rk for r in rank_ascending(df, "p", "rk", count_name="n").collect()}
     assert [got[i] for i in range(len(values))] == _sql_rank(values)
 
 
@@ -84,7 +83,7 @@ def test_grouped_rank_distributed(spark):
             for d in range(5) for i in range(60)]
     df = spark.createDataFrame(rows, "d int, id int, p double")
     got = {(r.d, r.id): (r.rk, r.n) for r in
-           rank_ascending(df, "p", "rk", group=["d"], small_limit=0, count_name="n").collect()}
+           rank_ascending(df, "p", "rk", group=["d"], count_name="n").collect()}
     for d in range(5):
         ids = [r for r in rows if r[0] == d]
         ranks = _sql_rank([r[2] for r in ids])
@@ -92,12 +91,12 @@ def test_grouped_rank_distributed(spark):
             assert got[(d, i)] == (rk, len(ids))
 
 
-def test_positions_distributed_equal_window(spark):
+def test_positions_follow_the_order(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(1000)], "id int, v int")
     order = [F.col("v").desc(), F.col("id").asc()]
-    a = {r.id: r.position for r in with_positions(df, order, small_limit=0).collect()}
-    b = {r.id: r.position for r in with_positions(df, order).collect()}
-    assert a == b and sorted(a.values()) == list(range(1, 1001))
+    got = {r.position: r.id for r in with_positions(df, order).collect()}
+    expected = sorted(range(1000), key=lambda i: (-((i * 37) % 101), i))
+    assert [got[p] for p in range(1, 1001)] == expected
 
 
 def test_digest_of_three_lines(spark):
@@ -106,9 +105,8 @@ def test_digest_of_three_lines(spark):
     assert sorted(tuple(r) for r in got.select("chunk_no", "content").collect()) == [(0, "H\naaaa\nbbb\n"), (1, "cc\n")]
 
 
-@pytest.mark.parametrize("fold_limit", [0, 10**6])
 @pytest.mark.parametrize("first_long", [False, True])
-def test_digest_chunks_are_full_and_complete(spark, first_long, fold_limit):
+def test_digest_chunks_are_full_and_complete(spark, first_long):
     rng = random.Random(11)
     lines = ["- " + "é" * rng.randint(1, 60) + f" line {i}" for i in range(400)]
     lines[57] = "- " + "x" * 150  # longer than the cap
@@ -116,8 +114,7 @@ def test_digest_chunks_are_full_and_complete(spark, first_long, fold_limit):
     if first_long:
         lines[0] = "- " + "z" * 200
     df = spark.createDataFrame(list(enumerate(lines)), "k int, line string")
-    got = pack_lines(df, [F.col("k")], "line", cap=120, header="H", block_lines=7, small_limit=0,
-                     fold_limit=fold_limit)
+    got = pack_lines(df, [F.col("k")], "line", cap=120, header="H", block_lines=7)
     rows = sorted((r.chunk_no, r.content) for r in got.collect())
     bodies = [c.removeprefix("H\n") if n == 0 else c for n, c in rows]
     for body, following in zip(bodies, bodies[1:]):
@@ -190,12 +187,21 @@ def test_ema_over_long_histories_matches_pandas(spark):
         assert (g is None and np.isnan(e)) or math.isclose(g, e, rel_tol=1e-9)
 
 
+def test_average_survives_epochs_without_a_price(spark):
+    prices = [1.0, 2.0, 4.0] + [None] * 40 + [8.0] + [None] * 25
+    rows = [(7, dt.date(2000, 1, 1) + dt.timedelta(days=d), p) for d, p in enumerate(prices)]
+    fact = spark.createDataFrame(rows, "netuid int, as_of_date date, alpha_price_tao double")
+    got = [r.ema_price_tao for r in risk.ema_price(fact, 30, epoch_rows=10).orderBy("as_of_date").collect()]
+    expected = pd.Series(prices, dtype=float).ewm(span=30, adjust=True).mean()
+    assert got == pytest.approx(list(expected), rel=1e-9)
+
+
 def test_bucket_counts_grow_with_the_landing():
     from snapline.plans.incremental import ROWS_PER_BUCKET, buckets_for
 
     assert buckets_for(0) == 8
     assert buckets_for(100 * ROWS_PER_BUCKET) == 128
-    assert buckets_for(10**15) == 4096
+    assert buckets_for(10**6 * ROWS_PER_BUCKET) == 2**20
     assert all(buckets_for(n) & (buckets_for(n) - 1) == 0 for n in (1, 10**6, 10**9))
 
 
