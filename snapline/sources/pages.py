@@ -34,14 +34,13 @@ def _parsed(pages: DataFrame, keep) -> DataFrame:
     """
     row = F.struct(
         *[F.col(c) for c in keep],
-        # As the only element of an array, so that text behind the body is not overlooked.
-        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))).alias("_in_array"),
+        # Parsed as the value of an enclosing object, so that text behind the body is not overlooked.
+        F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit('{"r":'), F.col("body"), F.lit("}"))), "$.r", "variant"
+        ).alias("v"),
         F.substring(F.ltrim("body"), 1, 1).alias("head"),
     )
-    whole = F.when(
-        F.try_variant_get("_in_array", "$[1]", "variant").isNull(), F.try_variant_get("_in_array", "$[0]", "variant")
-    )
-    return distinct_pages(pages).select(F.inline(F.array(row))).select(*keep, whole.alias("v"), "head")
+    return distinct_pages(pages).select(F.inline(F.array(row)))
 
 
 def payload_records(v: Column, head: Column) -> Column:
