@@ -28,12 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapline.llm.word_hashes import WordHasher, text_runs, whole_texts
+from snapline.session import cut_lineage
 
 BUCKETS = 1 << 16
 GRAM = 4
 TARGET_ROWS = 20_000  # good documents that the target model is estimated from, at most
 LENGTH = 100  # longer texts weigh as if they had so many n-grams, so that length alone decides nothing
 DOUBT = -20.0  # a text whose log weight is below this is hardly from the target
+RANKED = 100_000  # values that are sorted in one place, at most
 PRIOR = 5.0  # count that both models start from in each bucket
 _REPEAT = BUCKETS  # four more buckets: what a word repeats
 _MIX = np.uint32(0x9E3779B1)
@@ -126,25 +128,44 @@ def gumbel(key: Column, seed: int = 42) -> Column:
     return -F.log(-F.log(uniform))
 
 
+def kth_largest(values: DataFrame, k: int, ranked: int = RANKED) -> float:
+    """The exact ``k``-th largest value (from 1) of a table with one column.
+
+    Quantiles bracket the value, and counts tell its rank inside the bracket, until few
+    values are left. ``values`` is read several times and has to stay the same.
+    """
+    x = F.col(values.columns[0])
+    while True:
+        n, grid = values.agg(F.count(x), F.percentile_approx(x, [i / 1000 for i in range(1001)], 10_000)).first()
+        if n <= ranked:
+            return float(np.sort(values.toArrow()[0].to_numpy())[-k])
+        place = int((1 - k / n) * 1000)
+        low, high = grid[max(place - 1, 0)], grid[min(place + 2, 1000)]
+        above, from_high, above_low, from_low = values.agg(*map(F.count_if, (x > high, x >= high, x > low, x >= low))).first()
+        if k <= above:
+            values = values.filter(x > high)
+        elif k <= from_high:
+            return high
+        elif k <= above_low:
+            values, k = values.filter((x > low) & (x < high)), k - from_high
+        elif k <= from_low:
+            return low
+        else:
+            values, k = values.filter(x < low), k - from_low
+
+
 def resample(docs: DataFrame, model: ImportanceModel) -> tuple[DataFrame, Column]:
     """Weigh all documents; returns ``docs`` with ``log_weight`` and ``drawn``, and the top-k condition.
 
-    The threshold is the k-th largest drawn value, found by a quantile summary to
-    within a ten-thousandth of the rows; rows that tie with it are kept.
+    The threshold is exactly the k-th largest drawn value; rows that tie with it are kept.
     """
     weighed = docs.withColumn("log_weight", model.log_weight(F.col("text")))
     weighed = weighed.withColumn("drawn", F.col("log_weight") + gumbel(F.col("doc_id")))
-    narrow = weighed.select("log_weight", "drawn")
-    # One pass for both: how many to take, and where the drawn values lie.
-    k, n, grid = narrow.agg(
-        F.count_if(F.col("log_weight") >= DOUBT),
-        F.count(F.lit(1)),
-        F.percentile_approx("drawn", [i / 1000 for i in range(1001)], 10_000),
-    ).first()
-    if not n:
-        return weighed, F.lit(True)
-    place = (1 - k / n) * 1000
-    return weighed, F.col("drawn") >= F.lit(float(grid[int(place)]))
+    narrow = cut_lineage(weighed.select("log_weight", "drawn"))
+    k = narrow.filter(F.col("log_weight") >= DOUBT).count()
+    if not k:
+        return weighed, F.lit(False)
+    return weighed, F.col("drawn") >= F.lit(kth_largest(narrow.select("drawn"), k))
 
 
 def quality_choice(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
