@@ -9,11 +9,14 @@ from snapline.llm import (
     chat_snapshots,
     exact_duplicates,
     fingerprints,
+    hard_negatives,
+    language_filters,
     packing,
     piece_encoding,
     quality_resampling,
     repeated_passages,
     shingle_links,
+    term_search,
     text_likelihood,
     toxicity,
 )
@@ -84,3 +87,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 1
     scored = text_likelihood.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    filters = language_filters.fit_languages(docs.filter(~held_out))
+    found = language_filters.predict_languages(docs, filters)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th vector and its nearest neighbours; every seventh label is made wrong on purpose."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find leaked benchmark texts."""
+    return term_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
