@@ -31,6 +31,7 @@ SAMPLE_TEXTS = 4000
 LEAST_SHARE = 1e-5
 # N-grams that are this much more frequent in another language are foreign words or quotations.
 FOREIGN = 20.0
+BROADCAST_LANGUAGES = 10_000
 UNKNOWN = "und"
 
 _HAS_LETTER = r"\p{L}"
@@ -97,7 +98,9 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Language
     """
     known = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sizes = cut_lineage(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    if sizes.count() <= BROADCAST_LANGUAGES:  # one language may have most texts, so texts are only shuffled beyond that
+        sizes = F.broadcast(sizes)
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.col("size") < F.lit(float(sample_texts << 30))
     sample = known.join(sizes, "lang").filter(drawn).select("lang", _folded(F.col("text")).alias("text")).dropna()
     counts = sample.mapInArrow(_counted, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
