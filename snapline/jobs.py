@@ -31,6 +31,7 @@ from snapline.plans import (
     incremental,
     ingest,
     intraday,
+    ownership,
     reports,
     risk,
     stages,
@@ -556,3 +557,13 @@ def yield_trap_alert(spark: SparkSession, root: str) -> DataFrame:
 def owner_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of an entity's owner key across metadata fetches."""
     return history.owner_changes(history.metadata_history(staged(spark, root, "subnets")))
+
+
+def owner_sell_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Large transfers to an exchange by the account that owned an entity at that moment."""
+    return ownership.owner_sales(stage_transfers(spark, root), staged(spark, root, "subnets"))
+
+
+def indirect_owner_sells(spark: SparkSession, root: str) -> DataFrame:
+    """Owners' large transfers that other accounts pass on to an exchange within days."""
+    return ownership.indirect_sales(stage_transfers(spark, root), staged(spark, root, "subnets"))

@@ -301,3 +301,29 @@ FROM ({records_sql('subnet_envelopes', extra)})) WHERE netuid IS NOT NULL"""
 STAGE_POOL_SNAPSHOTS_SQL = staged_pools_sql()
 STAGE_TAO_FLOW_SQL = staged_flows_sql()
 STAGE_SUBNETS_SQL = staged_subnets_sql()
+
+
+def _sql_account(name: str) -> str:
+    return f"coalesce({_sql_text(name + '.ss58')}, {_sql_text(name)})"
+
+
+STAGE_TRANSFERS_SQL = f"""
+SELECT * FROM (SELECT
+  {_sql_int('transfer_id', 'BIGINT')} AS transfer_id,
+  coalesce({_sql_ts('timestamp')}, fetched_at) AS sent_at,
+  {_sql_account('from')} AS from_key,
+  {_sql_account('to')} AS to_key,
+  {_sql_double('amount')} / 1e9 AS amount_tao,
+  CASE lower({_sql_text('to_exchange')}) WHEN 'true' THEN true WHEN 'false' THEN false END AS to_exchange,
+  fetched_at
+FROM ({records_sql('transfer_envelopes')})) WHERE transfer_id IS NOT NULL"""
+
+STAGE_VALIDATOR_YIELD_SQL = f"""
+SELECT * FROM (SELECT
+  {_sql_int('netuid')} AS netuid,
+  {_sql_account('hotkey')} AS hotkey,
+  coalesce({_sql_ts('timestamp')}, fetched_at) AS yield_at,
+  coalesce({_sql_double('apy')}, {_sql_double('apy_percentage')} / 100.0) AS apy,
+  {_sql_double('stake')} / 1e9 AS stake_tao,
+  fetched_at
+FROM ({records_sql('yield_envelopes')})) WHERE netuid IS NOT NULL"""

@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-ENVELOPE_TABLES = ("pool_envelopes", "flow_envelopes", "subnet_envelopes")
+ENVELOPE_TABLES = ("pool_envelopes", "flow_envelopes", "subnet_envelopes", "transfer_envelopes", "yield_envelopes")
 INGEST_TABLES = ("api_pages", "fetch_runs", "endpoint_registry")
 
 
@@ -43,10 +44,21 @@ def sf():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf):
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for table in ENVELOPE_TABLES + INGEST_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf}/{table}.parquet')")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf):
+    con = connect(sf)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def all_tables():
+    """A connection to the landed tables of a scale, opened once."""
+    return functools.cache(lambda scale: connect(data_dir(scale)))
