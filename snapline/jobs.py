@@ -33,10 +33,13 @@ from snapline.plans import (
     intraday,
     ownership,
     reports,
+    restatements,
     risk,
+    silver,
     stages,
     views,
 )
+from snapline.plans.daily import FACT_KEY
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
@@ -56,6 +59,7 @@ from snapline.sources.envelopes import (
     records_of,
     table_path,
 )
+from snapline.sources.files import file_states
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
 from snapline.streaming import daily_fact, flow_sums, pool_latest
 
@@ -70,13 +74,7 @@ _GOLD_ROOTS: dict[tuple[str, str], tuple[str, tuple]] = {}
 
 def _landed_state(spark: SparkSession, root: str) -> tuple:
     """Changes whenever an envelope file is added, replaced or removed."""
-    state = []
-    for table in ENVELOPE_TABLES.values():
-        files = spark.read.parquet(table_path(root, table)).select(
-            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f")
-        )
-        state.append(tuple(files.distinct().agg(F.count("f"), F.bit_xor("f")).first()))
-    return tuple(state)
+    return tuple(file_states(spark, table_path(root, table)) for table in ENVELOPE_TABLES.values())
 
 
 def staged(spark: SparkSession, root: str, dataset: str, keep=()) -> DataFrame:
@@ -550,8 +548,8 @@ def named_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yield_trap_alert(spark: SparkSession, root: str) -> DataFrame:
-    """Entities combining a top-decile issuance yield with a falling 7-row price."""
-    return alert_plans.yield_trap_hits(latest(spark, root), _pool_last(staged(spark, root, "pools")))
+    """Entities whose validators yield much while the price falls."""
+    return alert_plans.yield_trap_hits(latest(spark, root), stage_validator_yield(spark, root))
 
 
 def owner_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -567,3 +565,46 @@ def owner_sell_alert(spark: SparkSession, root: str) -> DataFrame:
 def indirect_owner_sells(spark: SparkSession, root: str) -> DataFrame:
     """Owners' large transfers that other accounts pass on to an exchange within days."""
     return ownership.indirect_sales(stage_transfers(spark, root), staged(spark, root, "subnets"))
+
+
+def _silver(spark: SparkSession, root: str) -> silver.SilverStore:
+    """Typed records and day rows of everything that has landed, each landing date parsed once."""
+    store = silver.SilverStore(spark, new_run_dir(spark, "silver"))
+    envelopes = _envelopes(spark, root)
+    dates = None
+    for env in envelopes.values():
+        dates = env.select("dt") if dates is None else dates.union(env.select("dt"))
+    store.load({name: explode_records(env) for name, env in envelopes.items()}, [r.dt for r in dates.distinct().collect()])
+    return store
+
+
+def entity_daily_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Typed tables per landing date, reduced to one row per entity and day."""
+    return _silver(spark, root).days()
+
+
+# The last day reported before the backfill.
+REPORTED_THROUGH = "2025-11-17"
+
+
+def fact_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Daily numbers reported before the backfill that have changed since, with both values."""
+    store = _silver(spark, root)
+    known = store.days([date for date in store.batches() if date <= REPORTED_THROUGH])
+    old, new = silver.fact_from_days(known), silver.fact_from_days(store.days())
+    reported = new.where(F.col("as_of_date") <= F.lit(REPORTED_THROUGH))
+    old = old.where(F.col("as_of_date") <= F.lit(REPORTED_THROUGH))
+    return restatements.changed_values(old, reported, FACT_KEY, restatements.RESTATED_METRICS)
+
+
+# Landing dates before this one are kept as compacted records.
+COMPACT_BEFORE = "2025-12-01"
+
+
+def refresh_from_compacted_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Compact old landing dates, then refresh gold from them and the newer envelopes; returns the fact."""
+    run, envelopes = new_run_dir(spark, "monthly"), _envelopes(spark, root)
+    compacted = bronze.CompactedBronze(spark, f"{run}/compacted")
+    compacted.compact(envelopes, COMPACT_BEFORE)
+    refresh_gold(spark, *[compacted.records(envelopes, name, COMPACT_BEFORE) for name in DATASETS], f"{run}/gold")
+    return read_gold(spark, f"{run}/gold", FACT_TABLE)

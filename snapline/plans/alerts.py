@@ -25,8 +25,11 @@ from snapline.functions.text import (
     fmt,
 )
 from snapline.operators.digest import pack_lines
+from snapline.operators.latest import greatest_per_key
+from snapline.operators.quantile import weighted_quantile
 from snapline.operators.ranking import with_positions
 from snapline.plans.latest import SUBNET_LATEST_SQL
+from snapline.plans.staging import STAGE_VALIDATOR_YIELD_SQL
 
 RULES = ("flow_z", "price_drop", "dereg_risk")
 
@@ -163,52 +166,47 @@ SELECT 3, 'dereg_risk', position, netuid,
 FROM ({DEREG_RISK_HITS_SQL})"""
 
 
-YIELD_TRAP_QUANTILE = 0.9
+# Annual validator yield from which an entity with a falling price is a trap.
+MIN_TRAP_APY = 0.3
 
 
-def yield_trap_hits(
-    latest: DataFrame,
-    last_snapshots: DataFrame,
-    alpha_emission_per_day: float = 14400.0,
-    quantile: float = YIELD_TRAP_QUANTILE,
-) -> DataFrame:
-    """Entities with a high issuance yield and a negative 7-row price return.
+def entity_yields(yields: DataFrame) -> DataFrame:
+    """``netuid, apy, n_validators``: the stake-weighted median yield of each entity's validators.
 
-    Validator yields are not landed, so the yield is estimated from the pool
-    snapshot of the entity's latest day: ``365 * alpha_emission_per_day /
-    alpha_outstanding``, the yearly issuance relative to the alpha in
-    circulation. "High" means at or above the ``quantile`` of that estimate
-    across all latest rows (a sketch-based cut point). A NULL estimate or
-    return never fires. Output: (position, netuid, subnet_name,
-    issuance_yield, price_7d_pct, message), highest yield first.
+    Takes staged yield records. A validator counts with its latest usable record, however old; records
+    without key, yield or positive stake are not used, and records that land twice change nothing.
     """
-    snaps = last_snapshots.select(
-        "netuid", F.col("snapshot_date").alias("as_of_date"), "alpha_outstanding"
-    )
-    rows = latest.select("netuid", "as_of_date", "subnet_name", "price_7d_pct").join(
-        snaps, ["netuid", "as_of_date"], "left"
-    ).withColumn(
-        "issuance_yield",
-        F.try_divide(F.lit(365.0 * alpha_emission_per_day), F.col("alpha_outstanding")),
-    )
-    cut = rows.agg(F.percentile_approx("issuance_yield", quantile, 100_000)).first()[0]
-    if cut is None:
-        hits = rows.where(F.lit(False))
-    else:
-        hits = rows.where(
-            (F.col("issuance_yield") >= F.lit(cut)) & (F.col("price_7d_pct") < F.lit(0.0))
-        )
-    order = [F.col("issuance_yield").desc(), F.col("netuid").asc()]
-    ranked = with_positions(
-        hits.select("netuid", "subnet_name", "issuance_yield", "price_7d_pct"), order,
-        "position",
-    )
-    message = F.concat(
-        _prefix(), F.lit("yield trap: issuance "), fmt(F.col("issuance_yield"), "0.0%"),
-        F.lit(" a year while alpha/TAO "), fmt(F.col("price_7d_pct"), SIGNED_PERCENT),
-        F.lit(" over 7d"),
-    )
-    return ranked.select(
-        "position", "netuid", "subnet_name", "issuance_yield", "price_7d_pct",
-        message.alias("message"),
-    )
+    usable = yields.where(F.col("hotkey").isNotNull() & F.col("apy").isNotNull() & (F.col("stake_tao") > 0))
+    current = greatest_per_key(usable, keys=["netuid", "hotkey"], order=["yield_at", "fetched_at", "apy", "stake_tao"])
+    median = weighted_quantile(current, ["netuid"], "apy", "stake_tao")
+    return median.join(current.groupBy("netuid").agg(F.count(F.lit(1)).alias("n_validators")), "netuid")
+
+
+def yield_trap_hits(latest: DataFrame, yields: DataFrame, min_apy: float = MIN_TRAP_APY) -> DataFrame:
+    """Entities whose validators yield at least ``min_apy`` while the price fell over seven rows.
+
+    (position, netuid, subnet_name, apy, price_7d_pct, n_validators), highest yield first. A NULL return
+    never fires, nor does an entity without usable yields.
+    """
+    falling = latest.where(F.col("price_7d_pct") < 0).select("netuid", "subnet_name", "price_7d_pct")
+    hits = falling.join(entity_yields(yields).where(F.col("apy") >= F.lit(min_apy)), "netuid")
+    return with_positions(hits, [F.col("apy").desc(), F.col("netuid").asc()], "position").select(
+        "position", "netuid", "subnet_name", "apy", "price_7d_pct", "n_validators"
+    )
+
+
+YIELD_TRAP_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY netuid, hotkey
+      ORDER BY yield_at DESC, fetched_at DESC, apy DESC, stake_tao DESC) AS rn
+    FROM ({STAGE_VALIDATOR_YIELD_SQL}) WHERE hotkey IS NOT NULL AND apy IS NOT NULL AND stake_tao > 0) WHERE rn = 1),
+median AS (
+  SELECT a.netuid, min(a.apy) AS apy, (SELECT count(*) FROM kept k WHERE k.netuid = a.netuid) AS n_validators
+  FROM kept a
+  WHERE 2 * (SELECT sum(b.stake_tao) FROM kept b WHERE b.netuid = a.netuid AND b.apy <= a.apy)
+    >= (SELECT sum(b.stake_tao) FROM kept b WHERE b.netuid = a.netuid)
+  GROUP BY a.netuid)
+SELECT CAST(row_number() OVER (ORDER BY m.apy DESC, l.netuid) AS INTEGER) AS position, l.netuid, l.subnet_name, m.apy,
+  l.price_7d_pct, m.n_validators
+FROM ({SUBNET_LATEST_SQL}) l JOIN median m ON m.netuid = l.netuid
+WHERE m.apy >= 0.3 AND l.price_7d_pct < 0"""

@@ -1,38 +1,26 @@
 """Gold tables: publish checked Parquet tables, read them back.
 
-A table is first written beside its target, checked there (key never NULL,
-key never repeated), and only then moved into place, replacing the previous
-table in full; the replaced version is moved to ``<gold_root>/_previous/``.
-A failed check raises and leaves the published table as it was, so readers
-never see unchecked data.
+A table is first written beside the published one and checked there (key never NULL, key never repeated).
+One switch then makes it the table that readers see, so there is a whole, checked table at every moment; see
+:mod:`snapline.sources.parted`. A failed check raises and leaves the published table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapline.operators.quality import DataQualityError, key_report
+from snapline.sources.parted import PartedTables
 
 FACT_TABLE = "fct_subnet_daily"
 LATEST_TABLE = "dim_subnet_latest"
 
 
-def gold_path(gold_root: str, table: str) -> str:
-    return f"{gold_root.rstrip('/')}/{table}"
-
-
 def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame:
     """Read a published gold table; a missing or unreadable table raises."""
-    return spark.read.parquet(gold_path(gold_root, table))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+    return PartedTables(spark, gold_root).read(table)
 
 
 def publish(
@@ -48,29 +36,15 @@ def publish(
     is NULL, a key value repeats, or ``upstream_check`` (run after the write,
     for checks observed while computing ``df``) returns a problem description.
     """
-    spark = df.sparkSession
-    target = gold_path(gold_root, table)
-    staging = f"{gold_root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    report = key_report(spark.read.parquet(staging), table, key).first().asDict()
-    staging_fs, staging_path = _fs(spark, staging)
+    tables = PartedTables(df.sparkSession, gold_root)
+    written = tables.write(table, df)
+    report = key_report(tables.read_written(written), table, key).first().asDict()
     problem = upstream_check() if upstream_check else None
     if report["n_null_keys"] or report["n_dup_keys"] or problem:
-        staging_fs.delete(staging_path, True)
         raise DataQualityError(
             f"{table}: {report['n_null_keys']} rows with a NULL key, "
             f"{report['n_dup_keys']} repeated keys{'; ' + problem if problem else ''}; "
             "previous table kept"
         )
-    fs, target_path = _fs(spark, target)
-    if fs.exists(target_path):
-        # The replaced version is kept beside the table, not deleted.
-        previous = f"{gold_root.rstrip('/')}/_previous/{table}-{uuid.uuid4().hex[:12]}"
-        _, previous_path = _fs(spark, previous)
-        fs.mkdirs(previous_path.getParent())
-        if not fs.rename(target_path, previous_path):
-            raise OSError(f"could not move {target} aside to {previous}")
-    fs.mkdirs(target_path.getParent())
-    if not fs.rename(staging_path, target_path):
-        raise OSError(f"could not move {staging} to {target}")
+    tables.switch([written])
     return report

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapline import jobs
-from snapline.plans import daily, forecast, latest, staging
+from snapline.plans import alerts, daily, forecast, latest, staging
 from snapline.plans.staging import STAGERS
 from snapline.sources.envelopes import (
     DATASETS,
@@ -109,15 +109,10 @@ def test_metadata_history_extends_by_merge(spark, sf):
     assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
 
 
-def test_yield_trap_hits_follow_the_rule(spark, sf):
-    hits = jobs.yield_trap_alert(spark, sf).collect()
-    latest_rows = {r.netuid: r for r in jobs.build_subnet_latest(spark, sf).collect()}
-    assert [h.position for h in hits] == list(range(1, len(hits) + 1))
-    for h in hits:
-        assert h.price_7d_pct < 0 and h.price_7d_pct == latest_rows[h.netuid].price_7d_pct
-        assert h.message.startswith(f"**SN{h.netuid}** (")
-    yields = [h.issuance_yield for h in hits]
-    assert yields == sorted(yields, reverse=True)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_yield_traps_match_sql(spark, all_tables, scale):
+    hits = jobs.yield_trap_alert(spark, data_dir(scale))
+    assert_same_rows(hits, all_tables(scale).execute(alerts.YIELD_TRAP_SQL).fetchall())
 
 
 def test_pages_to_bronze_to_gold_to_alerts(spark, tmp_path):

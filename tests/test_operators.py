@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from snapline.functions.parse import as_boolean, as_double, as_integer, as_times
 from snapline.operators.digest import pack_lines
 from snapline.operators.latest import greatest_per_key
 from snapline.operators.quality import DataQualityError
+from snapline.operators.quantile import weighted_quantile
 from snapline.operators.ranking import approx_rank_ascending, rank_ascending, with_positions
 from snapline.plans import risk
 from snapline.sources.gold import publish, read_gold
@@ -232,3 +234,20 @@ def test_quarantine_reasons_on_odd_records(spark):
     assert got == {i: reason for i, (_, reason) in enumerate(recs) if reason}
     kept = sorted(r.netuid for r in stage_pool_snapshots(df).collect())
     assert kept == [3, 17, 17]
+
+
+def test_weighted_quantile_equals_a_sorted_walk(spark):
+    rng = random.Random(8)
+    values = [-2.5, -0.3, 0.0, 0.25, 0.3, 0.3000001, 0.31, 7.0]
+    rows = [(k, rng.choice(values), rng.choice([1.0, 1.0, 2.0, 0.1])) for k in range(40) for _ in range(rng.randrange(1, 12))]
+    rows += [(99, 0.5, 0.1)] * 3 + [(99, 0.6, 0.3)]  # exactly half of the weight, which doubles would miss
+    got = {r.k: r.v for r in weighted_quantile(spark.createDataFrame(rows, "k int, v double, w double"), ["k"], "v", "w").collect()}
+    for key in got:
+        mine = sorted((v, Decimal(str(w))) for k, v, w in rows if k == key)
+        half, total = sum(w for _, w in mine) / 2, Decimal(0)
+        for value, weight in mine:
+            total += weight
+            if total >= half:
+                break
+        assert got[key] == value
+    assert len(got) == 41

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapline.plans.daily import build_fact, sorted_fact
@@ -9,6 +10,7 @@ from snapline.plans.latest import build_latest
 from snapline.plans.staging import stage_pool_snapshots, stage_subnets, stage_tao_flow
 from snapline.sources.envelopes import explode_records, read_envelopes
 from snapline.sources.gold import publish, read_gold
+from snapline.sources.parted import PartedTables
 
 
 def _plan(df) -> str:
@@ -62,11 +64,18 @@ def test_fact_does_not_depend_on_partitioning(spark, sf):
     assert a.count() == b.count()
 
 
-def test_publish_replaces_and_keeps_the_previous_version(spark, tmp_path):
+def test_publish_replaces_the_table_in_one_step(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "gold")
     publish(spark.createDataFrame([(1, "a")], "netuid int, v string"), root, "t", ["netuid"])
+    before = read_gold(spark, root, "t")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        def stopped(*_):
+            raise RuntimeError("stopped")
+
+        patch.setattr(PartedTables, "switch", stopped)
+        publish(spark.createDataFrame([(3, "c")], "netuid int, v string"), root, "t", ["netuid"])
+    assert [tuple(r) for r in read_gold(spark, root, "t").collect()] == [(1, "a")]
     publish(spark.createDataFrame([(2, "b")], "netuid int, v string"), root, "t", ["netuid"])
     assert [tuple(r) for r in read_gold(spark, root, "t").collect()] == [(2, "b")]
-    previous = list((tmp_path / "gold" / "_previous").iterdir())
-    assert len(previous) == 1
-    assert [tuple(r) for r in spark.read.parquet(str(previous[0])).collect()] == [(1, "a")]
+    # A reader that began earlier still finds the files of its version.
+    assert [tuple(r) for r in before.collect()] == [(1, "a")]
