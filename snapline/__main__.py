@@ -70,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    # Reports of fetches end with an error status after they are given, so that a scheduler notices failures.
+    return int("n_failed" in result.columns and not result.where("n_failed > 0").isEmpty())
 
 
 if __name__ == "__main__":

@@ -77,18 +77,23 @@ def is_json_object(rec: Column) -> Column:
 
 
 def parse_records(records, rec: str, fields: Sequence[str], keep: Sequence[str] = ()):
-    """Parse each record's JSON text exactly once into column ``j`` (a struct of texts).
+    """Parse each record's JSON text into column ``j`` (a struct of texts).
 
-    ``j`` is NULL unless the whole text is one JSON object. To see text behind the
-    object, the record is parsed as the value of an enclosing object. The parse sits inside a
+    ``j`` is NULL unless the whole text is one JSON object; of a repeated key the last value counts. To see text behind
+    the object, the record is parsed as the only element of an array. Only text with a ``]`` could
+    end that array itself, so only such records are also tried as the value of an object. The parse sits inside a
     generator so that later filters on parsed fields cannot be pushed below it and re-parse the text.
     """
     names = ", ".join(f"`{name}`: STRING" for name in fields)
-    parsed = F.from_json(
-        F.concat(F.lit('{"r":'), F.col(rec), F.lit("}")),
-        f"r STRUCT<{names}>, {_CORRUPT_FIELD} STRING",
-        {"columnNameOfCorruptRecord": _CORRUPT_FIELD, "allowSingleQuotes": "false"},
+    options = {"columnNameOfCorruptRecord": _CORRUPT_FIELD, "allowSingleQuotes": "false"}
+
+    def within(opened: str, closed: str, kind: str) -> Column:
+        text = F.concat(F.lit(f'{{"r":{opened}'), F.col(rec), F.lit(f"{closed}}}"))
+        return F.from_json(text, f"r {kind}, {_CORRUPT_FIELD} STRING", options)
+
+    alone = ~F.contains(F.col(rec), F.lit("]")) | within("", "", "STRING").getField(_CORRUPT_FIELD).isNull()
+    row = F.struct(
+        *[F.col(c) for c in keep], within("[", "]", f"ARRAY<STRUCT<{names}>>").alias("_parsed"), alone.alias("_alone")
     )
-    row = F.struct(*[F.col(c) for c in keep], parsed.alias("_parsed"))
-    whole = F.when(F.col("_parsed").getField(_CORRUPT_FIELD).isNull(), F.col("_parsed.r"))
-    return records.select(F.inline(F.array(row))).select(*keep, whole.alias("j"))
+    whole = F.col(f"_parsed.{_CORRUPT_FIELD}").isNull() & (F.size("_parsed.r") == 1) & F.col("_alone")
+    return records.select(F.inline(F.array(row))).select(*keep, F.when(whole, F.col("_parsed.r")[0]).alias("j"))

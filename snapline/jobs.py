@@ -43,6 +43,7 @@ from snapline.plans.daily import FACT_KEY
 from snapline.plans.daily import flow_daily_dedup as _flow_dedup
 from snapline.plans.daily import flow_daily_sums as _flow_sums
 from snapline.plans.daily import pool_last_snapshot_per_day as _pool_last
+from snapline.plans.daily_run import run_day
 from snapline.plans.refresh import refresh_gold
 from snapline.plans import staging
 from snapline.plans.staging import STAGERS
@@ -608,3 +609,9 @@ def refresh_from_compacted_bronze(spark: SparkSession, root: str) -> DataFrame:
     compacted.compact(envelopes, COMPACT_BEFORE)
     refresh_gold(spark, *[compacted.records(envelopes, name, COMPACT_BEFORE) for name in DATASETS], f"{run}/gold")
     return read_gold(spark, f"{run}/gold", FACT_TABLE)
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled day: land planned fetches, refresh gold over old and new envelopes, alert."""
+    tables = [_table(spark, root, name) for name in ("api_pages", "fetch_runs", "endpoint_registry")]
+    return run_day(_envelopes(spark, root), *tables, new_run_dir(spark, "day"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.sources.envelopes import ENVELOPE_SCHEMA, append_bronze, read_bronze_json
+from snapline.sources.files import child_names
 from snapline.sources.pages import (
     FETCH_KEY,
     assembled_records,
@@ -130,12 +131,8 @@ def land(
         datasets = [r["dataset"] for r in fetches.select("dataset").distinct().collect()]
         landed = None
         for name in sorted(datasets):
-            target = append_bronze(envelopes.where(F.col("dataset") == name), bronze_root, name)
-            part = (
-                read_bronze_json(spark, target).select(F.lit(name).alias("dataset"), "*")
-                if _has_files(spark, target)
-                else spark.createDataFrame([], f"dataset STRING, {ENVELOPE_SCHEMA}")
-            )
+            append_bronze(envelopes.where(F.col("dataset") == name), bronze_root, name)
+            part = read_landed(spark, bronze_root, name).select(F.lit(name).alias("dataset"), "*")
             landed = part if landed is None else landed.unionByName(part)
     finally:
         for df in (envelopes, outcomes, walked, fetches):
@@ -149,10 +146,9 @@ def land(
     return Landing(landed.select(*ENVELOPE_COLUMNS), outcomes, n_failed)
 
 
-def _has_files(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and any(
-        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath)
-    )
+def read_landed(spark: SparkSession, bronze_root: str, dataset: str) -> DataFrame:
+    """Envelopes of one dataset under ``bronze_root``; none where nothing has landed."""
+    target = f"{bronze_root.rstrip('/')}/{dataset}"
+    if any(not name.startswith(("_", ".")) for name in child_names(spark, target)):
+        return read_bronze_json(spark, target)
+    return spark.createDataFrame([], ENVELOPE_SCHEMA)

@@ -61,6 +61,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects that repeat a key parse as VARIANT, with the last value, for the rest of the session.
+
+    Without it one such object makes a whole response page unreadable.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.functions.parse import as_timestamp
+from snapline.session import keep_last_of_repeated_keys
 
 # Envelope columns as landed; ``dt`` is the UTC fetch date (the landing folder).
 ENVELOPE_SCHEMA = (
@@ -68,6 +69,7 @@ def read_bronze_json(spark: SparkSession, dataset_dir: str, multiline: bool = Fa
     Records come back as compact JSON text. A malformed envelope fails the
     read instead of silently turning into an all-NULL row.
     """
+    keep_last_of_repeated_keys(spark)
     raw = (
         spark.read.schema(JSON_ENVELOPE_SCHEMA + ", dt STRING")
         .option("mode", "FAILFAST")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapline.config import PAGE_SIZE
+from snapline.session import keep_last_of_repeated_keys
 
 PAGE_KEY = ("dataset", "run_id", "page")
 FETCH_KEY = ("dataset", "run_id")
@@ -32,11 +33,15 @@ def _parsed(pages: DataFrame, keep) -> DataFrame:
     The parse sits inside a generator so later expressions reuse it instead of
     parsing the body again.
     """
+    keep_last_of_repeated_keys(pages.sparkSession)
     row = F.struct(
         *[F.col(c) for c in keep],
-        # Parsed as the value of an enclosing object, so that text behind the body is not overlooked.
-        F.try_variant_get(
-            F.try_parse_json(F.concat(F.lit('{"r":'), F.col("body"), F.lit("}"))), "$.r", "variant"
+        # Only text that is one value on its own is whole both inside an object and inside an array.
+        F.when(
+            F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1,
+            F.try_variant_get(
+                F.try_parse_json(F.concat(F.lit('{"r":'), F.col("body"), F.lit("}"))), "$.r", "variant"
+            ),
         ).alias("v"),
         F.substring(F.ltrim("body"), 1, 1).alias("head"),
     )
