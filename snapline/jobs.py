@@ -25,12 +25,14 @@ from snapline.operators import quality
 from snapline.plans import alerts as alert_plans
 from snapline.plans import (
     bronze,
+    bursts,
     corrections,
     forecast,
     history,
     incremental,
     ingest,
     intraday,
+    outcomes,
     ownership,
     reports,
     restatements,
@@ -615,3 +617,20 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled day: land planned fetches, refresh gold over old and new envelopes, alert."""
     tables = [_table(spark, root, name) for name in ("api_pages", "fetch_runs", "endpoint_registry")]
     return run_day(_envelopes(spark, root), *tables, new_run_dir(spark, "day"))
+
+
+def flow_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unbroken daily inflow or outflow per entity."""
+    return bursts.flow_bursts(flow_daily_dedup(spark, root))
+
+
+def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What prices did after each alert rule fired."""
+    return outcomes.alert_outcomes(fact(spark, root), alert_backtest(spark, root))
+
+
+def drop_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows for price-drop models, written as Parquet for training jobs and read back."""
+    target = f"{new_run_dir(spark, 'training')}/price_drops"
+    outcomes.drop_training_rows(fact(spark, root)).write.parquet(target)
+    return spark.read.parquet(target)
