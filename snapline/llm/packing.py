@@ -72,7 +72,8 @@ class WordEncoder:
         return self._ids(part)
 
     def _word(self, word: str) -> bytes:
-        if "'" in word or "<|" in word or "İ" in word or max(word) >= "ɐ" or not unicodedata.is_normalized("NFC", word):
+        # Some capitals of the table's range, such as Ɔ, have their small letter beyond it.
+        if "'" in word or "<|" in word or "İ" in word or max(word + word.lower()) >= "ɐ" or not unicodedata.is_normalized("NFC", word):
             return self._ids(word)
         out = []
         for part in self._PARTS.findall(word):
