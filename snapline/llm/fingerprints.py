@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic hash of a text's lines.
 
 A text is cut into short lines. Each line hashes to a wide vector of +1 and -1,
-and the fingerprint is the sum of these vectors modulo 2**16. So
+and the fingerprint is the sum of these vectors modulo 2**32, more than a text can have lines. So
 
 * the order of lines does not matter, and equal texts have equal fingerprints;
 * adding or deleting a line adds or subtracts one vector, without the rest of
@@ -39,12 +39,12 @@ def lines_of(text: str) -> list[str]:
 
 
 def vector_of(text: str | None) -> np.ndarray:
-    """Fingerprint vector (uint16) of a text; null and empty texts give zeros."""
+    """Fingerprint vector (uint32) of a text; null and empty texts give zeros."""
     digests = b"".join([hashlib.sha256(x.encode("utf-8", "surrogatepass")).digest() for x in lines_of(text or "")])
     if not digests:
-        return np.zeros(WIDTH, np.uint16)
+        return np.zeros(WIDTH, np.uint32)
     bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, WIDTH // 8), axis=1)
-    return (2 * bits.sum(axis=0, dtype=np.int64) - len(bits)).astype(np.uint16)
+    return (2 * bits.sum(axis=0, dtype=np.int64) - len(bits)).astype(np.uint32)
 
 
 def add_lines(vector: np.ndarray, text: str) -> np.ndarray:
@@ -59,16 +59,16 @@ def remove_lines(vector: np.ndarray, text: str) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of lines that two texts have in common, estimated from their vectors."""
-    x, y = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    x, y = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     size = x @ x + y @ y
     if size == 0:
         return 1.0
-    gap = (a - b).view(np.int16).astype(np.float64)
+    gap = (a - b).view(np.int32).astype(np.float64)
     return float(min(1.0, max(0.0, 1.0 - gap @ gap / size)))
 
 
 def as_text(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
