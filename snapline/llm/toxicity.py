@@ -29,7 +29,6 @@ SIZES = (3, 4, 5, 6)
 WINDOW, STEP = 96, 48  # bytes
 LEAST = 150  # passages with fewer subwords are averaged as if the rest were neutral
 SAMPLE_ROWS = 4_000  # labelled texts to learn from, at most, half of them toxic
-SAMPLE_BYTES = 10_000  # passages to learn from come from so many bytes of one text, spread over it
 DIM = 8
 SHARE = 0.3  # weight of toxic texts in training, about their share of a corpus
 
@@ -75,21 +74,24 @@ class Passages:
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each run length: where runs begin, and their buckets."""
-        codes = self.codes
-        inner = codes != 0
-        value = codes.copy()
-        clear = np.ones(len(codes), bool)
-        for k in range(1, max(SIZES)):
-            n = len(codes) - k
-            value = value[:n] * np.uint32(0x01000193) ^ codes[k:]
-            if k > 1:
-                clear = clear[:n] & inner[k - 1 : k - 1 + n]
-            else:
-                clear = clear[:n]
-            if k + 1 in SIZES:
+        for k, (value, clear) in enumerate(running_codes(self.codes)):
+            if k + 2 in SIZES:
                 at = np.flatnonzero(clear)
-                mixed = value[at] * np.uint32(0x9E3779B1) + np.uint32(k)
-                yield at, (mixed >> np.uint32(14)).astype(np.int64)
+                yield at, bucket_of(value[at], k + 1)
+
+
+def running_codes(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2, 3, ... codes along the last axis: their hashes, and whether they lie within one word."""
+    inner, value, clear = codes != 0, codes, np.ones(codes.shape, bool)
+    for k in range(1, max(SIZES)):
+        n = codes.shape[-1] - k
+        value = value[..., :n] * np.uint32(0x01000193) ^ codes[..., k:]
+        clear = clear[..., :n] & inner[..., k - 1 : k - 1 + n] if k > 1 else clear[..., :n]
+        yield value, clear
+
+
+def bucket_of(value: np.ndarray, k: int) -> np.ndarray:
+    return ((value * np.uint32(0x9E3779B1) + np.uint32(k)) >> np.uint32(14)).astype(np.int32)
 
 
 @dataclass
@@ -133,42 +135,68 @@ class ToxicityModel:
         return worst(text)
 
 
+class TrainingPassages:
+    """Passages of whole texts; only their characters are held, subwords are made for one batch at a time."""
+
+    def __init__(self, texts: pa.Array):
+        hasher = WordHasher()
+        starts, self.runs = zip(*[(lo, Passages(run, hasher)) for lo, run in text_runs(texts)])
+        shift = np.cumsum([0] + [len(run.codes) for run in self.runs])
+        self.codes = np.concatenate([run.codes for run in self.runs] + [np.zeros(max(SIZES), np.uint32)])
+        for run, at in zip(self.runs, shift):
+            run.codes = self.codes[at : at + len(run.codes)]
+        self.owner = np.concatenate([run.owner + lo for run, lo in zip(self.runs, starts)])
+        self.lo = np.concatenate([run.lo + at for run, at in zip(self.runs, shift)])
+        self.length = np.concatenate([run.hi - run.lo for run in self.runs])
+
+    def subwords(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets of the chosen passages' subwords, and for each the passage's place in ``chosen``."""
+        codes = self.codes[np.minimum(self.lo[chosen, None] + np.arange(WINDOW + max(SIZES) - 1), len(self.codes) - 1)]
+        begins = np.arange(WINDOW) < self.length[chosen, None]
+        rows, buckets = [], []
+        for k, (value, clear) in enumerate(running_codes(codes)):
+            if k + 2 in SIZES:
+                row, at = np.nonzero(clear[:, :WINDOW] & begins)
+                rows.append(row)
+                buckets.append(bucket_of(value[row, at], k + 1))
+        return np.concatenate(rows), np.concatenate(buckets)
+
+
 def train(texts: list[str], toxic: np.ndarray, epochs: int = 10, rate: float = 0.3, seed: int = 5) -> ToxicityModel:
-    """Fit embeddings and softmax on labelled texts by gradient descent with per-value step sizes."""
+    """Fit embeddings and softmax on labelled texts by gradient descent with per-value step sizes.
+
+    Without toxic texts there is nothing to find, and the model gives every text a score near 0.
+    """
     rng = np.random.default_rng(seed)
     # Subwords never seen in training keep a zero embedding and say nothing.
     model = ToxicityModel(np.zeros((BUCKETS, DIM), np.float32), rng.normal(0, 0.3, (DIM, 2)), np.zeros(2))
-    if not len(texts):
+    if not np.any(toxic):
+        model.bias[0] = 30
         return model
-    passages = Passages(pa.array(texts, pa.string()), WordHasher())
-    at, buckets = (np.concatenate(x) for x in zip(*passages.runs()))
-    order = np.argsort(at, kind="stable")
-    at, buckets = at[order], buckets[order]
-    lo, hi = np.searchsorted(at, passages.lo), np.searchsorted(at, passages.hi)
+    passages = TrainingPassages(pa.array(texts, pa.string()))
     label = toxic[passages.owner].astype(np.int64)
+    firsts = np.searchsorted(passages.owner, np.arange(len(texts)))
     squares = [np.full(BUCKETS, 1e-8, np.float32) for _ in range(DIM)]
     squares_w, squares_b = np.full((DIM, 2), 1e-8), np.full(2, 1e-8)
-    filled = hi > lo
     for epoch in range(epochs):
         if epoch < 2:
-            use = np.flatnonzero(filled & (rng.random(len(lo)) < 0.2))
+            use = np.flatnonzero(rng.random(len(label)) < 0.2)
         else:  # a text's worst passage speaks for it, in both classes
-            logits = np.where(filled, model.passage_logits(passages), -np.inf)
-            best = np.maximum.reduceat(logits, np.searchsorted(passages.owner, np.arange(len(texts))))
-            use = np.flatnonzero(filled & (logits >= best[passages.owner]))
+            scores = model.subword_scores()
+            logits = np.concatenate([model.passage_logits(run, scores) for run in passages.runs])
+            use = np.flatnonzero(logits >= np.maximum.reduceat(logits, firsts)[passages.owner])
         weight = np.where(label == 1, SHARE / max(label[use].sum(), 1), (1 - SHARE) / max((1 - label[use]).sum(), 1)) * len(use)
         rng.shuffle(use)
         for part in np.array_split(use, max(1, len(use) // 512)):
-            size = hi[part] - lo[part]
-            begin = np.cumsum(size) - size
-            index = buckets[np.repeat(lo[part] - begin, size) + np.arange(size.sum())]
+            row, index = passages.subwords(part)
+            size = np.bincount(row, minlength=len(part))
             number = np.maximum(size, LEAST)[:, None]
-            mean = np.add.reduceat(model.embeddings[index], begin) / number
+            mean = np.stack([np.bincount(row, model.embeddings[index, d], len(part)) for d in range(DIM)], axis=1) / number
             logits = mean @ model.weights + model.bias
             p = np.exp(logits - logits.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(part)), label[part]] -= 1
-            p *= (weight[part] / len(part))[:, None]
+            p *= (weight[part] * (size > 0) / max(len(part), 1))[:, None]
             down = p @ model.weights.T / number
             grad_w, grad_b = mean.T @ p, p.sum(0)
             squares_w += grad_w**2
@@ -176,7 +204,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 10, rate: float = 0
             model.weights -= rate * grad_w / np.sqrt(squares_w)
             model.bias -= rate * grad_b / np.sqrt(squares_b)
             for d in range(DIM):
-                g = np.bincount(index, np.repeat(down[:, d], size), minlength=BUCKETS).astype(np.float32)
+                g = np.bincount(index, down[row, d], minlength=BUCKETS).astype(np.float32)
                 squares[d] += g * g
                 model.embeddings[:, d] -= rate * g / np.sqrt(squares[d])
     return model
@@ -186,18 +214,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     """Train on at most ``sample_rows`` labelled texts, as many toxic as clean ones where there are enough.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are not used.
-    The sample is taken in the order of a hash and is what the driver holds.
+    The sample is taken in the order of a hash. Its texts are learnt whole and are what the driver holds.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     order = (F.xxhash64("doc_id"), "doc_id")
     halves = [labels.filter(F.col("toxic") == v).orderBy(*order).limit(sample_rows // 2) for v in (0, 1)]
     chosen = F.broadcast(halves[0].unionByName(halves[1]))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    piece = SAMPLE_BYTES // 10
-    step = F.greatest(F.floor(F.length(text) / 10), F.lit(piece)).cast("int")
-    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.substring(text, i * step + 1, F.lit(piece))), " ")
-    short = F.when(F.length(text) <= SAMPLE_BYTES, text).otherwise(spread)
-    rows = docs.join(chosen, "doc_id").select("doc_id", short.alias("text"), "toxic").toPandas().sort_values(["doc_id", "text"])
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    rows = docs.select("doc_id", text).join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"])
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
