@@ -154,26 +154,24 @@ def kth_largest(values: DataFrame, k: int, ranked: int = RANKED) -> float:
             values, k = values.filter(x < low), k - from_low
 
 
-def resample(docs: DataFrame, model: ImportanceModel) -> tuple[DataFrame, Column]:
-    """Weigh all documents; returns ``docs`` with ``log_weight`` and ``drawn``, and the top-k condition.
+def resample(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    """Weigh all documents and draw: ``doc_id, log_weight, drawn, kept``.
 
-    The threshold is exactly the k-th largest drawn value; rows that tie with it are kept.
+    Each text is scored once and not carried along. The threshold is exactly the k-th largest drawn value; rows that
+    tie with it are kept.
     """
-    weighed = docs.withColumn("log_weight", model.log_weight(F.col("text")))
-    weighed = weighed.withColumn("drawn", F.col("log_weight") + gumbel(F.col("doc_id")))
-    narrow = cut_lineage(weighed.select("log_weight", "drawn"))
-    k = narrow.filter(F.col("log_weight") >= DOUBT).count()
-    if not k:
-        return weighed, F.lit(False)
-    return weighed, F.col("drawn") >= F.lit(kth_largest(narrow.select("drawn"), k))
+    weighed = docs.select("doc_id", model.log_weight(F.col("text")).alias("log_weight"))
+    weighed = cut_lineage(weighed.withColumn("drawn", F.col("log_weight") + gumbel(F.col("doc_id"))))
+    k = weighed.filter(F.col("log_weight") >= DOUBT).count()
+    kept = F.col("drawn") >= F.lit(kth_largest(weighed.select("drawn"), k)) if k else F.lit(False)
+    return weighed.withColumn("kept", kept)
 
 
 def quality_choice(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
     """One row per document: ``doc_id, log_weight, drawn, kept``.
 
     Null texts count as empty (log weight 0, kept like any ordinary text);
-    repeated rows give repeated results; other columns are ignored.
+    repeated rows give repeated results; other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    weighed, kept = resample(docs, fit_importance(docs, good_ids, target_rows))
-    return weighed.select("doc_id", "log_weight", "drawn", kept.alias("kept"))
+    return resample(docs, fit_importance(docs, good_ids, target_rows))

@@ -290,8 +290,9 @@ def near_duplicates(docs: DataFrame, k: int = WORDS) -> DataFrame:
     labelled = labelled.select("gid", "member", "n", F.coalesce("component", "member").alias("label"))
     meeting = pairs.select("a", "b").union(members.filter("member != gid").select("gid", "gid").distinct()).toDF("x", "y")
     by_pair = F.xxhash64("x", "y")
-    sides = meeting.select(by_pair.alias("token"), F.col("x").alias("gid")).union(meeting.select(by_pair, "y"))
-    sides = sides.union(found.filter(F.col("token").isNotNull()).select("token", F.col("a").alias("gid"))).distinct()
+    anywhere = F.lit(0).alias("pos")
+    sides = meeting.select(by_pair.alias("token"), F.col("x").alias("gid"), anywhere).union(meeting.select(by_pair, "y", anywhere))
+    sides = sides.union(found.filter(F.col("token").isNotNull()).select("token", F.col("a").alias("gid"), "pa")).distinct()
     apart = cut_lineage(_apart(sides.join(labelled, "gid")))
     if not apart.isEmpty():
         links = cut_lineage(links.union(similar_pairs(docs, apart, k)))
@@ -309,13 +310,17 @@ def _apart(rows: DataFrame) -> DataFrame:
     """Pairs of members that meet under a token but are in different components.
 
     Every such pair has a member outside the token's largest component, so only
-    those members look for partners.
+    those members look for partners. ``pos`` is the token's place in a member's order of shingles. Under the first shingle
+    that two sets share, nothing before it is shared, so what follows it must suffice for a link.
     """
     sizes = rows.groupBy("token", "label").agg(F.count(F.lit(1)).alias("c"))
     main = sizes.groupBy("token").agg(F.max_by("label", F.struct("c", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
     open_rows = rows.join(main.filter("labels > 1"), "token")
-    outside = open_rows.filter("label != main").select("token", *[F.col(c).alias("o_" + c) for c in ("member", "n", "label")])
+    outside = open_rows.filter("label != main").select("token", *[F.col(c).alias("o_" + c) for c in ("member", "n", "pos", "label")])
+    most = F.least(F.col("n") - F.col("pos"), F.col("o_n") - F.col("o_pos"))
     met = outside.join(open_rows, "token").filter(
-        (F.col("label") != F.col("o_label")) & (4 * F.least("n", "o_n") >= 3 * F.greatest("n", "o_n"))
+        (F.col("label") != F.col("o_label"))
+        & (4 * F.least("n", "o_n") >= 3 * F.greatest("n", "o_n"))
+        & (7 * most >= 3 * (F.col("n") + F.col("o_n")))
     )
     return met.select(F.least("member", "o_member").alias("a"), F.greatest("member", "o_member").alias("b")).distinct()
