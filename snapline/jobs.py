@@ -64,7 +64,7 @@ from snapline.sources.envelopes import (
 )
 from snapline.sources.files import file_states
 from snapline.sources.gold import FACT_TABLE, LATEST_TABLE, read_gold
-from snapline.streaming import daily_fact, flow_sums, pool_latest
+from snapline.streaming import daily_fact, flow_sums, pool_latest, price_drops
 
 # Dashboard "today": the last day of the landed span.
 DASHBOARD_TODAY = dt.date(2025, 12, 31)
@@ -634,3 +634,9 @@ def drop_training_set(spark: SparkSession, root: str) -> DataFrame:
     target = f"{new_run_dir(spark, 'training')}/price_drops"
     outcomes.drop_training_rows(fact(spark, root)).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def stream_alert_onsets(spark: SparkSession, root: str) -> DataFrame:
+    """Price drops of 15% within a week, reported once as their envelopes land."""
+    run = new_run_dir(spark, "stream-onsets")
+    return price_drops.run(spark, root, f"{run}/alerts", f"{run}/checkpoint")
