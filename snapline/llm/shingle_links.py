@@ -272,10 +272,11 @@ def near_duplicates(docs: DataFrame, k: int = WORDS) -> DataFrame:
     pairs = (
         found.filter(F.col("token").isNull())
         .groupBy("a", "b", "na", "nb")
-        .agg(F.count(F.lit(1)).alias("shared"), F.max("pa").alias("pa"), F.max("pb").alias("pb"), F.max("partial").alias("partial"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min("pa").alias("pa"), F.min("pb").alias("pb"), F.max("partial").alias("partial"))
     )
-    possible = F.col("shared") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
-    pairs = pairs.filter(F.col("partial") & (4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb")) | ~F.col("partial") & (7 * possible >= 3 * (F.col("na") + F.col("nb"))))
+    # Shingles of long runs may be shared too, so only the place of the first shared shingle bounds what can follow.
+    possible = F.when(F.col("partial"), F.least("na", "nb")).otherwise(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")))
+    pairs = pairs.filter(7 * possible >= 3 * (F.col("na") + F.col("nb")))
     pairs = cut_lineage(pairs.select("a", "b", "shared"))
 
     # First round: each group with the two most promising others, and members with their leader.
@@ -290,8 +291,9 @@ def near_duplicates(docs: DataFrame, k: int = WORDS) -> DataFrame:
     labelled = labelled.select("gid", "member", "n", F.coalesce("component", "member").alias("label"))
     meeting = pairs.select("a", "b").union(members.filter("member != gid").select("gid", "gid").distinct()).toDF("x", "y")
     by_pair = F.xxhash64("x", "y")
-    sides = meeting.select(by_pair.alias("token"), F.col("x").alias("gid")).union(meeting.select(by_pair, "y"))
-    sides = sides.union(found.filter(F.col("token").isNotNull()).select("token", F.col("a").alias("gid"))).distinct()
+    sides = meeting.select(by_pair.alias("token"), F.col("x").alias("gid"), F.lit(0).alias("pos"))
+    sides = sides.union(meeting.select(by_pair, "y", F.lit(0))).distinct()
+    sides = sides.union(found.filter(F.col("token").isNotNull()).select("token", "a", "pa"))
     apart = cut_lineage(_apart(sides.join(labelled, "gid")))
     if not apart.isEmpty():
         links = cut_lineage(links.union(similar_pairs(docs, apart, k)))
@@ -309,13 +311,16 @@ def _apart(rows: DataFrame) -> DataFrame:
     """Pairs of members that meet under a token but are in different components.
 
     Every such pair has a member outside the token's largest component, so only
-    those members look for partners.
+    those members look for partners. ``pos`` is the token's place in a member's ordered
+    shingles. Similar sets meet under the first shingle that they share, with enough shingles
+    left behind it; so a set with many shingles of its own, which come first, gives no pairs.
     """
     sizes = rows.groupBy("token", "label").agg(F.count(F.lit(1)).alias("c"))
     main = sizes.groupBy("token").agg(F.max_by("label", F.struct("c", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
     open_rows = rows.join(main.filter("labels > 1"), "token")
-    outside = open_rows.filter("label != main").select("token", *[F.col(c).alias("o_" + c) for c in ("member", "n", "label")])
+    outside = open_rows.filter("label != main").select("token", *[F.col(c).alias("o_" + c) for c in ("member", "n", "pos", "label")])
+    left = F.least(F.col("n") - F.col("pos"), F.col("o_n") - F.col("o_pos"))
     met = outside.join(open_rows, "token").filter(
-        (F.col("label") != F.col("o_label")) & (4 * F.least("n", "o_n") >= 3 * F.greatest("n", "o_n"))
+        (F.col("label") != F.col("o_label")) & (7 * left >= 3 * (F.col("n") + F.col("o_n")))
     )
     return met.select(F.least("member", "o_member").alias("a"), F.greatest("member", "o_member").alias("b")).distinct()
