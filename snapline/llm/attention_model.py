@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASSES = 256  # token classes, the last one marks the start of a text
+CLASSES = 128  # token classes, the last one marks the start of a text
 WINDOW = 32  # tokens that one prediction can look back on, at most
 OVERLAP = 8  # tokens of a later window that only serve as context
 _EMBED, _KEY, _HIDDEN = 24, 16, 48
@@ -76,29 +76,37 @@ def _sum_by(tokens: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
     out[found] = np.add.reduceat(rows[order], begin, axis=0)
 
 
-def log_probabilities(vector: np.ndarray, tokens: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-    """Natural log probability of the target class at each scored position, in row order."""
+def log_probabilities(
+    vector: np.ndarray, tokens: np.ndarray, targets: np.ndarray, scored: np.ndarray, group: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probabilities at each scored position, in row order: of the target class, and of any class in ``group``.
+
+    ``group`` has 1 for the classes that belong to it, else 0.
+    """
     p = parts(vector)
     h = _attend(p, tokens)[-1][scored.ravel()]
     logits = np.dot(h, p["out"])
     logits += p["out_bias"]
     chosen = logits[np.arange(len(h)), targets[scored]]
     np.exp(logits, out=logits)
-    return chosen - np.log(logits.sum(-1))
+    total = np.log(logits.sum(-1))
+    return chosen - total, np.log(np.dot(logits, group) + np.float32(1e-30)) - total
 
 
 def loss_gradient(vector: np.ndarray, tokens: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean loss of full windows and its gradient."""
+    """Mean loss of windows and its gradient; targets below 0 are padding and don't count."""
     p, grad = parts(vector), np.zeros_like(vector)
     g = parts(grad)
     n, w = tokens.shape
     x, q, k, v, a, both, h = _attend(p, tokens)
     y = np.exp(np.dot(h, p["out"]) + p["out_bias"])
     y /= y.sum(-1, keepdims=True)
-    at = np.arange(len(h)), targets.ravel()
+    used = targets.ravel() >= 0
+    at = np.flatnonzero(used), targets.ravel()[used]
     loss = -float(np.log(y[at]).mean())
     y[at] -= 1
-    y /= len(h)
+    y[~used] = 0
+    y /= max(len(at[0]), 1)
     g["out"][:], g["out_bias"][:] = np.dot(h.T, y), y.sum(0)
     dh = np.dot(y, p["out"].T) * (1 - h * h)
     g["hidden"][:], g["hidden_bias"][:] = np.dot(both.T, dh), dh.sum(0)
