@@ -26,6 +26,7 @@ from snapline.plans import alerts as alert_plans
 from snapline.plans import (
     bronze,
     bursts,
+    delegation,
     corrections,
     forecast,
     history,
@@ -624,6 +625,11 @@ def flow_bursts(spark: SparkSession, root: str) -> DataFrame:
     return bursts.flow_bursts(flow_daily_dedup(spark, root))
 
 
+def delegation_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What staking with each validator earned per entity and month, price change included."""
+    return delegation.delegation_returns(stage_validator_yield(spark, root), pool_last_snapshot_per_day(spark, root))
+
+
 def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """What prices did after each alert rule fired."""
     return outcomes.alert_outcomes(fact(spark, root), alert_backtest(spark, root))
