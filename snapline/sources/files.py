@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _at(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies directly in a folder; none if there is no such folder."""
     fs, jpath = _at(spark, path)

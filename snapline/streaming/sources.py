@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.sources.envelopes import ENVELOPE_SCHEMA, ENVELOPE_TABLES, fetched_at_ts
+from snapline.sources.envelopes import ENVELOPE_SCHEMA, ENVELOPE_TABLES, fetched_at_ts, table_path
+from snapline.sources.files import is_folder
 
 
 def envelope_stream(
@@ -17,8 +18,8 @@ def envelope_stream(
 ) -> DataFrame:
     """Stream of envelope rows of one dataset, file by file in landing order.
 
-    ``root`` holds the envelope tables: as single files ``<table>.parquet``, or
-    with ``table_folders`` as folders ``<table>/`` that new files land in.
+    ``root`` holds the envelope tables: as ``<table>.parquet``, each a single file or a folder of
+    files, or with ``table_folders`` as folders ``<table>/`` that new files land in.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -26,6 +27,8 @@ def envelope_stream(
     table = ENVELOPE_TABLES[dataset]
     if table_folders:
         return reader.parquet(f"{root.rstrip('/')}/{table}")
+    if is_folder(spark, table_path(root, table)):
+        return reader.parquet(table_path(root, table))
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root.rstrip("/"))
 
 

@@ -55,3 +55,9 @@ def test_batches_and_a_restart_change_nothing(spark, tmp_path):
         part.write.mode("append").parquet(f"{folder}/pool_envelopes")
         alerts = price_drops.run(spark, folder, out, checkpoint, table_folders=True)
     assert_same_rows(alerts, _walk(jobs.stage_pool_snapshots(spark, root).collect()))
+
+
+def test_alerts_of_a_table_with_several_files(spark, tmp_path):
+    root = data_dir("sf0.001")
+    read_envelopes(spark, root, "pools").repartition(3).write.parquet(f"{tmp_path}/pool_envelopes.parquet")
+    assert_same_rows(jobs.stream_alert_onsets(spark, str(tmp_path)), _walk(jobs.stage_pool_snapshots(spark, root).collect()))
