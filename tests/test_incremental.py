@@ -35,6 +35,19 @@ def test_stream_fact_equals_batch(spark, sf, duck):
     )
 
 
+@pytest.fixture()
+def folder_tables(spark, tmp_path, sf):
+    """Envelope tables that are folders of several files, as Spark writes them."""
+    for table in TABLES:
+        spark.read.parquet(f"{sf}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+def test_stream_flow_sums_of_folders_equal_batch(spark, folder_tables, duck):
+    sums = jobs.stream_flow_daily_sums(spark, folder_tables)
+    assert_same_rows(sums, duck.execute(flow_sums.STREAMED_FLOW_SUMS_SQL).fetchall())
+
+
 @pytest.fixture()
 def landing_dir(tmp_path, sf):
     """Envelope tables re-landed as one folder per table with one file per landing month,
