@@ -48,6 +48,11 @@ def test_stream_flow_sums_of_folders_equal_batch(spark, folder_tables, duck):
     assert_same_rows(sums, duck.execute(flow_sums.STREAMED_FLOW_SUMS_SQL).fetchall())
 
 
+def test_stream_pool_board_of_folders_equals_batch(spark, folder_tables, duck):
+    board = jobs.stream_pool_latest_snapshot(spark, folder_tables)
+    assert_same_rows(board, duck.execute(pool_latest.POOL_BOARD_SQL).fetchall())
+
+
 @pytest.fixture()
 def landing_dir(tmp_path, sf):
     """Envelope tables re-landed as one folder per table with one file per landing month,
