@@ -53,6 +53,11 @@ def test_stream_pool_board_of_folders_equals_batch(spark, folder_tables, duck):
     assert_same_rows(board, duck.execute(pool_latest.POOL_BOARD_SQL).fetchall())
 
 
+def test_stream_fact_of_folders_equals_batch(spark, folder_tables, duck):
+    fact = jobs.stream_subnet_daily_incremental(spark, folder_tables)
+    assert_same_rows(fact, duck.execute(incremental.STREAMED_FACT_SQL).fetchall())
+
+
 @pytest.fixture()
 def landing_dir(tmp_path, sf):
     """Envelope tables re-landed as one folder per table with one file per landing month,
