@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from snapline.llm import shingle_links
 from snapline.llm.exact_duplicates import mark_duplicates
 from snapline.llm.repeated_passages import repeated_passages, without_passages
 from snapline.llm.shingle_links import near_duplicates
@@ -63,6 +64,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
+def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
+    """Copies with changes of their own, many of them just too different from each other."""
+    base, texts, compared = _prose(150), [], []
+    for _ in range(400):
+        copy = list(base)
+        for at in RNG.sample(range(150), RNG.randrange(8)):
+            copy[at] = RNG.choice(WORDS)
+        texts.append(" ".join(copy))
+    exact = shingle_links.similar_pairs
+
+    def counted(docs, pairs, k):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return exact(docs, pairs, k)
+
+    monkeypatch.setattr(shingle_links, "similar_pairs", counted)
+    assert near_duplicates(_frame(spark, texts)).count() == len(texts)
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_passages_are_found_and_cut(spark):
     passage = _prose(80)
     changed = [*passage[:40], "new", *passage[41:]]
