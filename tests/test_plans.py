@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from snapline.plans.bronze import exploded, field_inventory
 from snapline.plans.daily import build_fact, sorted_fact
 from snapline.plans.latest import build_latest
 from snapline.plans.staging import stage_pool_snapshots, stage_subnets, stage_tao_flow
-from snapline.sources.envelopes import explode_records, read_envelopes
+from snapline.sources.envelopes import DATASETS, explode_records, read_envelopes
 from snapline.sources.gold import publish, read_gold
 from snapline.sources.parted import PartedTables
 
@@ -43,6 +44,14 @@ def test_latest_plan_has_no_python(spark, sf):
     assert "EvalPython" not in plan and "Pandas" not in plan
 
 
+def test_field_inventory_counts_records_without_sorting_them(spark, sf):
+    records = exploded({name: read_envelopes(spark, sf, name) for name in DATASETS})
+    plan = _plan(field_inventory(records))
+    # The lowest aggregate reads the records' fields; those above it read a row per field and landing date.
+    lowest = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(" in lowest
+
+
 def test_relanded_pool_envelopes_change_nothing(spark, sf):
     cols = ["netuid", "as_of_date", "alpha_price_tao", "price_7d_pct", "price_30d_pct",
             "tao_reserve", "market_cap_tao", "flow_zscore", "absorption_ratio"]
