@@ -9,6 +9,7 @@ import pytest
 
 from snapline.llm import shingle_links
 from snapline.llm.exact_duplicates import mark_duplicates
+from snapline.llm.id_filter import possibly_in
 from snapline.llm.repeated_passages import repeated_passages, without_passages
 from snapline.llm.shingle_links import near_duplicates
 
@@ -118,3 +119,13 @@ def test_all_equal_passages_are_found(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mark_duplicates(none).count() == near_duplicates(none).count() == repeated_passages(none).count() == 0
+
+
+def test_rows_are_dropped_early_without_python(spark):
+    docs = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
+    kept = possibly_in(docs, spark.range(-100, 100).union(spark.range(5, 6)))
+    plan = kept._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "Python" not in plan
+    found = [r.doc_id for r in kept.collect()]
+    assert len(found) == len(set(found)) < 210 and set(range(-100, 100)) <= set(found)
+    assert possibly_in(docs, docs.limit(0)).count() == 0
