@@ -37,3 +37,14 @@ def test_packed_sequences_hold_the_tokens(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert packed and all(len(r.ids) == r.length for r in packed)
+
+
+def test_every_stage_sends_texts_in_small_batches(spark, tmp_path):
+    spark.createDataFrame([(1, "some words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs, key = spark.read.parquet(f"{tmp_path}/documents.parquet"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    for _, stage in corpus_pipeline.STAGES:
+        spark.conf.unset(key)
+        stage(spark, docs, str(tmp_path))
+        assert spark.conf.get(key) == str(corpus_pipeline.BATCH_BYTES)
+    spark.conf.unset(key)
